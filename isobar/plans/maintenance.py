@@ -63,3 +63,6 @@ FROM temperature_readings
 ORDER BY station, date, time, temperature NULLS FIRST, quality NULLS FIRST
 LIMIT 10
 """
+
+# Compaction keeps every row: the rewritten table equals the input as a multiset.
+COMPACT_READINGS_SQL = "SELECT * FROM temperature_readings"

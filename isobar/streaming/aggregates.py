@@ -187,3 +187,20 @@ def run_stream_regional_monthly_precipitation(spark: SparkSession, tables_dir: s
     regions = WeatherTables(spark, tables_dir).region_stations
     job = RegionalMonthlyPrecipitation(spark, new_work_dir(spark, "stream-regional-precip"), regions)
     return _run(job, stream)
+
+
+# Reference SQL (DuckDB, over views named after the tables): the answers the
+# running aggregates reach once the whole table has streamed.
+
+STREAM_STATION_DAILY_EXTREMES_SQL = """
+SELECT station, date, count(*) AS n_readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature
+FROM temperature_readings WHERE temperature IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_HEAT_ALERTS_SQL = """
+SELECT station, date, max(temperature) AS max_temperature,
+       count(*) FILTER (WHERE temperature > 30.0) AS n_above
+FROM temperature_readings WHERE temperature IS NOT NULL GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE temperature > 30.0) > 0
+"""
