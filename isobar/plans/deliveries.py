@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.joins import checked_broadcast
+from isobar.operators.joins import BROADCAST_MAX_ROWS
 from isobar.schemas import READING_SCHEMAS
 from isobar.session import new_work_dir
 from isobar.sources.deliveries import delivery_kind, invalid_lines, valid_readings
@@ -58,22 +58,35 @@ def latest_deliveries(delivered: DataFrame, kind: str) -> DataFrame:
                      .select(*KEY, F.col(f"__best.{kind}").alias(kind), F.col("__best.quality").alias("quality")))
 
 
-def upsert_readings(readings: DataFrame, delivered: DataFrame, kind: str) -> DataFrame:
+def upsert_readings(readings: DataFrame, delivered: DataFrame, kind: str,
+                    broadcast_keys: bool = False) -> DataFrame:
     """Replace every existing row of a delivered key by that key's latest delivery.
 
-    ``delivered`` has ``file, line_number`` and the reading columns. The
-    delivered keys are broadcast after a bounded count (deliveries are
-    increments); a larger set joins by shuffle.
+    ``delivered`` has ``file, line_number`` and the reading columns. With
+    ``broadcast_keys`` (the caller has bounded the number of delivered rows)
+    the keys are broadcast and the readings are filtered without a shuffle;
+    otherwise the anti join is left to adaptive execution.
     """
     latest = latest_deliveries(delivered, kind)
-    keys = checked_broadcast(latest.select(*KEY))
+    keys = latest.select(*KEY)
+    if broadcast_keys:
+        keys = F.broadcast(keys)
     kept = readings.join(keys, KEY, "left_anti")
     return kept.unionByName(latest.select("station", "date", "time", kind, "quality"))
 
 
+def _bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def merge_deliveries(readings: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """The readings table after upserting the valid delivered lines of ``kind``."""
-    return upsert_readings(readings, load_deliveries(lines, kind), kind)
+    """The readings table after upserting the valid delivered lines of ``kind``.
+
+    Delivered keys are at most the delivered lines, so a bounded count of the
+    raw lines decides whether the keys are broadcast.
+    """
+    return upsert_readings(readings, load_deliveries(lines, kind), kind, _bounded(lines))
 
 
 def write_load(lines: DataFrame, kind: str, readings_path: str, quarantine_path: str) -> None:
@@ -182,7 +195,7 @@ class ReadingsTable:
         deltas = self._batches("batches", delta_schema)
         if deltas is None:
             return base
-        return upsert_readings(base, deltas, self.kind)
+        return upsert_readings(base, deltas, self.kind, _bounded(deltas))
 
     def quarantine(self) -> DataFrame:
         """Invalid lines of all committed files."""

@@ -15,6 +15,7 @@ from isobar.functions.calendar import year_col
 from isobar.operators.aggregates import period_totals
 from isobar.operators.filters import filter_band, filter_years
 from isobar.operators.joins import checked_broadcast, region_members, restrict_to_region, rows_at_extreme
+from isobar.operators.sql import sql_over_views
 from isobar.sources.tables import WeatherTables
 
 REGION = "Lundmark"
@@ -78,6 +79,37 @@ def stations_in_bands(temps: DataFrame, precip: DataFrame, temp_band=(25.0, 30.0
                 .select("station", "max_temperature", "max_daily_precipitation"))
 
 
+def stations_in_bands_sql(spark: SparkSession, temps: DataFrame, precip: DataFrame,
+                          temp_band=(25.0, 30.0), precip_band=(100.0, 200.0)) -> DataFrame:
+    """``stations_in_bands`` written as a chain of Spark SQL steps over named views.
+
+    The inputs are exposed as views ``temperature_readings`` and
+    ``precipitation_readings``; each step's result becomes a view for the next
+    one, and Catalyst inlines the chain into a single plan.
+    """
+    steps = [
+        ("station_max_temperature", f"""
+            SELECT station, max(temperature) AS max_temperature
+            FROM temperature_readings WHERE temperature IS NOT NULL
+            GROUP BY station
+            HAVING max(temperature) BETWEEN {float(temp_band[0])} AND {float(temp_band[1])}"""),
+        ("station_daily_precipitation", """
+            SELECT station, date,
+                   CAST(sum(CAST(precipitation AS DECIMAL(18, 6))) AS DOUBLE) AS total
+            FROM precipitation_readings WHERE precipitation IS NOT NULL
+            GROUP BY station, date"""),
+        ("station_max_daily_precipitation", f"""
+            SELECT station, max(total) AS max_daily_precipitation
+            FROM station_daily_precipitation GROUP BY station
+            HAVING max(total) BETWEEN {float(precip_band[0])} AND {float(precip_band[1])}"""),
+        ("stations_in_bands", """
+            SELECT t.station, t.max_temperature, p.max_daily_precipitation
+            FROM station_max_temperature t
+            JOIN station_max_daily_precipitation p ON t.station = p.station"""),
+    ]
+    return sql_over_views(spark, {"temperature_readings": temps, "precipitation_readings": precip}, steps)
+
+
 def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame,
                                    region: str = REGION, years=PRECIP_YEARS) -> DataFrame:
     """Mean of the region's station monthly totals; silent stations are left out.
@@ -132,6 +164,11 @@ def run_stations_in_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations_in_bands(t.temperature, t.precipitation)
 
 
+def run_stations_in_bands_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = WeatherTables(spark, tables_dir)
+    return stations_in_bands_sql(spark, t.temperature, t.precipitation)
+
+
 def run_regional_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
     return regional_monthly_precipitation(t.precipitation, t.region_stations)
