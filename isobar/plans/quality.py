@@ -24,9 +24,13 @@ def repeated_reading_keys(temps: DataFrame) -> DataFrame:
     row count and number of distinct (temperature, quality) versions.
 
     Two grouped aggregates: versions first (nulls group together, so a null
-    counts as a value), then keys.
+    counts as a value), then keys. Keys are nearly unique, so map-side
+    partial aggregation would not reduce anything; the readings are instead
+    hash-partitioned once by key, which satisfies both aggregates and saves a
+    second shuffle. Hashing on the full key spreads a busy station evenly.
     """
-    versions = (temps.groupBy("station", "date", "time", "temperature", "quality")
+    versions = (temps.repartition("station", "date", "time")
+                     .groupBy("station", "date", "time", "temperature", "quality")
                      .agg(F.count(F.lit(1)).alias("n")))
     return (versions.groupBy("station", "date", "time")
                     .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
