@@ -98,3 +98,16 @@ def run_stream_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     stream = read_stream(spark, table_path(tables_dir, "delivery_lines"), schemas.DELIVERY_LINES)
     run_to_end(job.start(stream))
     return job.result()
+
+
+def _kind_rows(kind: str) -> str:
+    from isobar.plans.deliveries import LOAD_PRECIPITATION_DELIVERIES_SQL, LOAD_TEMPERATURE_DELIVERIES_SQL
+
+    load = LOAD_TEMPERATURE_DELIVERIES_SQL if kind == "temperature" else LOAD_PRECIPITATION_DELIVERIES_SQL
+    return (f"SELECT '{kind}' AS kind, file, line_number, station, date, time, {kind} AS value, quality "
+            f"FROM ({load})")
+
+
+# Reference SQL (DuckDB, over views named after the tables): once every line
+# has streamed, the loader's valid rows are the two batch loads together.
+STREAM_LOAD_DELIVERIES_SQL = _kind_rows("temperature") + "\nUNION ALL\n" + _kind_rows("precipitation")
