@@ -11,6 +11,9 @@ from isobar.functions.geo import (
     gaussian,
     haversine_km,
     hour_distance,
+    with_day_distance,
+    with_gaussian_weight,
+    with_hour_distance,
 )
 from isobar.functions.text import has_edge_space, trim_space
 
@@ -18,5 +21,5 @@ __all__ = [
     "EARTH_RADIUS_KM", "FORECAST_TIMES", "H_DATE", "H_DISTANCE", "H_TIME",
     "day_distance", "gaussian", "has_edge_space", "haversine_km", "hour_distance",
     "in_years", "month_col", "time_seconds", "trim_space", "with_calendar_parts",
-    "year_col",
+    "with_day_distance", "with_gaussian_weight", "with_hour_distance", "year_col",
 ]

@@ -131,3 +131,18 @@ def test_checked_broadcast_marks_only_small_sides(spark):
     small = spark.range(10)
     assert ops.checked_broadcast(small, max_rows=10) is not small
     assert ops.checked_broadcast(small, max_rows=5) is small
+
+
+def test_table_level_kernel_helpers(spark):
+    from isobar.functions import with_day_distance, with_gaussian_weight, with_hour_distance
+
+    df = spark.createDataFrame([(D(2012, 7, 5), "23:00:00"), (D(1953, 7, 4), "13:30:00")],
+                               "date date, time string")
+    out = with_day_distance(df, "2013-07-04")
+    out = with_hour_distance(out, "00:00:00")
+    out = with_gaussian_weight(out, "day_distance", 45.0)
+    got = collect(out, "day_distance", "hour_distance")
+    assert got == [(15, 10.5), (364, 1.0)]
+    circ = collect(with_day_distance(df, "2013-07-04", circular=True), "day_distance")
+    assert circ == [(1,), (15,)]
+    assert all(0.0 <= r["k_day_distance"] <= 1.0 for r in out.collect())
