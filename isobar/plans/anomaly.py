@@ -8,9 +8,11 @@ Two weightings are offered:
   each year weighs the same within the baseline of a calendar month.
 
 Plan shape. The readings are reduced once to one row per (station, year,
-month) holding a sum and a count (or a station mean); the series, the
-baseline and the region joins all run on that reduced table, so the readings
-are scanned once and the membership join sees station-months, not readings.
+month) holding a sum and a count (or a station mean), or straight to one row
+per (year, month) where no station level is needed (the pooled single-region
+anomaly); the series, the baseline and the region joins all run on that
+reduced table, so the readings are scanned once and the membership join of
+the all-region analyses sees station-months, not readings.
 The baseline period is filtered independently of the reported years.
 """
 
@@ -89,7 +91,10 @@ def regional_anomaly_pooled(temps: DataFrame, region_stations: DataFrame, region
     without a baseline are absent.
     """
     span = _span(years, baseline)
-    sums = station_month_sums(_region_rows(temps, region_stations, region, span))
+    rows = _region_rows(temps, region_stations, region, span).where(F.col("temperature").isNotNull())
+    # pooled weighting needs no station level: reduce straight to year-months
+    sums = (rows.groupBy(year_col().alias("year"), month_col().alias("month"))
+                .agg(F.sum("temperature").alias("t_sum"), F.count(F.lit(1)).alias("t_n")))
     return _pooled(sums, [], years, baseline)
 
 
