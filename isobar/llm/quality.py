@@ -115,8 +115,14 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their own columns and whole texts."""
-    return quality_measures(docs).where("measures.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that pass all rules, with their own columns and whole texts.
+
+    A row is kept by exploding one entry or none. The optimizer would push a
+    filter below the measures, and work all of them out again for each condition.
+    """
+    once = F.when(F.col("measures.kept"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    kept = quality_measures(docs.select(F.struct("*").alias("row"), "text")).select("row", F.explode(once).alias("kept"))
+    return kept.select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
