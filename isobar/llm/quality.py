@@ -106,23 +106,20 @@ def quality_measures(docs: DataFrame) -> DataFrame:
     there = F.aggregate("lines", F.lit(0), lambda total, line: total + F.length(line))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words").cast(long) > MAX_REPEATED_PERCENT * F.col("n_words").cast(long)))
-    return counted.select("doc.*", F.struct(
+    # Exploding one entry keeps filters on the measures above this step. Pushed
+    # below it, they would work out the hashes anew for every window.
+    return counted.select("doc.*", F.explode(F.array(F.struct(
         F.col("n_words").cast(long).alias("n_words"), F.col("word_chars").cast(long).alias("word_chars"),
         F.col("n_symbols").cast(long).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast(long).alias("n_dup_lines"),
         F.col("n_repeat_words").cast(long).alias("n_repeat_words"), base_failed.alias("base_failed"),
-        F.when(base_failed, False).otherwise(100 * lost <= MAX_LOST_PERCENT * there).alias("kept")).alias("measures"))
+        F.when(base_failed, False).otherwise(100 * lost <= MAX_LOST_PERCENT * there).alias("kept")))).alias("measures"))
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their own columns and whole texts.
-
-    A row is kept by exploding one entry or none. The optimizer would push a
-    filter below the measures, and work all of them out again for each condition.
-    """
-    once = F.when(F.col("measures.kept"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    kept = quality_measures(docs.select(F.struct("*").alias("row"), "text")).select("row", F.explode(once).alias("kept"))
-    return kept.select("row.*")
+    """The documents that pass all rules, with their own columns and whole texts."""
+    judged = quality_measures(docs.select(F.struct("*").alias("row"), "text"))
+    return judged.where("measures.kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
