@@ -2,7 +2,7 @@
 
 Broadcast policy. A side is broadcast explicitly only when its size is
 bounded: either by construction (one row per calendar year or month), or by a
-cheap bounded count of a dimension table (``checked_broadcast``). Derived
+cheap count of a dimension table (``checked_broadcast``). Derived
 sides of unknown size are left to adaptive execution, which measures the
 shuffled side at run time and switches to a broadcast join only when it is
 small; otherwise the sort-merge join remains.
@@ -24,12 +24,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap;
-    use it on dimension tables (stations, region lists, targets), not on
-    derived aggregates of fact tables. A larger side is returned unmarked and
+    The count runs in all tasks and sends one number from each. Use it on
+    dimension tables (stations, region lists, targets), whose count is cheap, not
+    on derived aggregates of fact tables. A larger side is returned unmarked and
     joins by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

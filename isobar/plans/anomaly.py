@@ -18,7 +18,9 @@ The baseline period is filtered independently of the reported years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.calendar import month_col, year_col
@@ -52,30 +54,34 @@ def _with_station_mean(sums: DataFrame) -> DataFrame:
     return sums.withColumn("station_mean", F.col("t_sum") / F.col("t_n"))
 
 
+def _against_baseline(months: DataFrame, keys: list[str], baseline_mean: Callable[[Window], F.Column],
+                      years) -> DataFrame:
+    """Series of ``years`` with each calendar month's baseline.
+
+    ``months`` is reduced to one row per month, and the baseline is a window over
+    it. Two branches with a year filter each would scan the readings twice.
+    """
+    return (months.withColumn("baseline", baseline_mean(Window.partitionBy(*keys, "month")))
+                  .where(_in("year", years) & F.col("baseline").isNotNull())
+                  .withColumn("anomaly", F.col("mean_temperature") - F.col("baseline"))
+                  .select(*keys, "year", "month", "mean_temperature", "baseline", "anomaly"))
+
+
 def _pooled(sums: DataFrame, keys: list[str], years, baseline) -> DataFrame:
     """Pooled series and baseline from station-month sums grouped by ``keys``."""
     ym = (sums.groupBy(*keys, "year", "month")
-              .agg(F.sum("t_sum").alias("s"), F.sum("t_n").alias("n")))
-    series = (ym.where(_in("year", years))
-                .select(*keys, "year", "month", (F.col("s") / F.col("n")).alias("mean_temperature")))
-    base = (ym.where(_in("year", baseline))
-              .groupBy(*keys, "month")
-              .agg((F.sum("s") / F.sum("n")).alias("baseline")))
-    return (series.join(base, [*keys, "month"], "inner")
-                  .withColumn("anomaly", F.col("mean_temperature") - F.col("baseline"))
-                  .select(*keys, "year", "month", "mean_temperature", "baseline", "anomaly"))
+              .agg(F.sum("t_sum").alias("s"), F.sum("t_n").alias("n"))
+              .withColumn("mean_temperature", F.col("s") / F.col("n")))
+    s, n = (F.sum(F.when(_in("year", baseline), F.col(c))) for c in ("s", "n"))
+    return _against_baseline(ym, keys, lambda month: s.over(month) / n.over(month), years)
 
 
 def _station_weighted(means: DataFrame, keys: list[str], years, baseline) -> DataFrame:
     """Station-weighted series and baseline from station means grouped by ``keys``."""
     ym = (means.groupBy(*keys, "year", "month")
                .agg(F.avg("station_mean").alias("mean_temperature")))
-    series = ym.where(_in("year", years))
-    base = (ym.where(_in("year", baseline))
-              .groupBy(*keys, "month").agg(F.avg("mean_temperature").alias("baseline")))
-    return (series.join(base, [*keys, "month"], "inner")
-                  .withColumn("anomaly", F.col("mean_temperature") - F.col("baseline"))
-                  .select(*keys, "year", "month", "mean_temperature", "baseline", "anomaly"))
+    mean = F.avg(F.when(_in("year", baseline), F.col("mean_temperature")))
+    return _against_baseline(ym, keys, mean.over, years)
 
 
 def _region_rows(temps: DataFrame, region_stations: DataFrame, region: str, span) -> DataFrame:

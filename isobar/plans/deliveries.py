@@ -76,14 +76,14 @@ def upsert_readings(readings: DataFrame, delivered: DataFrame, kind: str,
 
 
 def _bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def merge_deliveries(readings: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """The readings table after upserting the valid delivered lines of ``kind``.
 
-    Delivered keys are at most the delivered lines, so a bounded count of the
+    Delivered keys are at most the delivered lines, so a count of the
     raw lines decides whether the keys are broadcast.
     """
     return upsert_readings(readings, load_deliveries(lines, kind), kind, _bounded(lines))

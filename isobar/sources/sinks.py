@@ -14,7 +14,9 @@ def write_results(df: DataFrame, path: str, order_by: Sequence[str] | None = Non
     """Write a result as a folder of ``;``-delimited text part files, no header.
 
     With ``order_by`` the rows are globally sorted (range partitioned), so
-    reading the part files in name order gives the sorted result.
+    reading the part files in name order gives the sorted result. Values are
+    written as they are, and nulls as empty fields. Text that holds the separator
+    or a line break can't be told apart again, so it fails the write.
     """
     out = df
     if order_by:
@@ -22,11 +24,14 @@ def write_results(df: DataFrame, path: str, order_by: Sequence[str] | None = Non
         cols = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first()
                 for c, d in zip(order_by, desc)]
         out = df.orderBy(*cols)
-    (out.write.mode(mode)
-        .option("sep", ";").option("header", "false").option("quote", "")
-        .option("escape", "").option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path))
+    fields = [F.coalesce(F.col(f"`{f.name}`").cast("string"), F.lit("")) for f in df.schema]
+    whole = F.lit(True)
+    for f, field in zip(df.schema, fields):
+        if isinstance(f.dataType, T.StringType):
+            whole = whole & ~field.rlike("[;\\r\\n]")
+    line = F.concat_ws(";", *fields)
+    bad = F.raise_error(F.concat(F.lit("a value holds a separator: "), line))
+    out.select(F.when(whole, line).otherwise(bad).alias("value")).write.mode(mode).text(path)
 
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

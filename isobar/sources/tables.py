@@ -56,17 +56,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read
-            .schema(schema)
-            .option("sep", ";")
-            .option("header", "false")
-            .option("quote", "")
-            .option("escape", "")
-            .option("mode", "FAILFAST")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("enforceSchema", "true")
-            .csv(path))
+    """``;``-delimited lines as typed columns; empty fields are null, blank lines are skipped.
+
+    Every line is checked in full, whatever columns the caller selects: a wrong
+    number of fields, or a value that isn't of its column's type, stops the job.
+    """
+    lines = spark.read.text(path).where(F.trim("value") != "").select("value", F.split("value", ";", -1).alias("raw"))
+    columns, wrong = [], F.size("raw") != len(schema)
+    for i, field in enumerate(schema):
+        text = F.get("raw", F.lit(i))
+        value = F.when(text != "", text.try_cast(field.dataType))
+        columns.append(value.alias(field.name))
+        wrong = wrong | F.coalesce((text != "") & value.isNull(), F.lit(False))
+    stop = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value"))).cast("boolean")
+    return lines.where(F.when(wrong, stop).otherwise(True)).select(*columns)
 
 
 def read_temperature(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:

@@ -72,3 +72,10 @@ def test_both_forecasts_share_one_pass(spark, tiny_dir):
     t = forecast.WeatherTables(spark, tiny_dir)
     text = plan(forecast.kernel_forecasts(t.temperature, t.stations, t.targets))
     assert len(_scans(text, "temperature_readings")) == 1
+
+
+@pytest.mark.parametrize("run", [
+    anomaly.run_regional_anomaly_pooled, anomaly.run_regional_anomaly_station_weighted, anomaly.run_all_regions_anomaly_pooled,
+    anomaly.run_all_regions_anomaly_station_weighted, anomaly.run_station_monthly_anomaly], ids=lambda r: r.__name__)
+def test_anomaly_scans_readings_once(spark, tiny_dir, run):
+    assert len(_scans(plan(run(spark, tiny_dir)), "temperature_readings")) == 1

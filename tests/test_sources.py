@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from isobar import schemas
 from isobar.plans import maintenance
 from isobar.sources import read_region_stations, read_stations, read_temperature
+from isobar.sources.deliveries import invalid_lines
 from isobar.sources.sinks import read_results, write_results
 from isobar.sources.tables import WeatherTables
 from tests.compare import assert_same_rows, spark_rows
@@ -35,23 +36,44 @@ def test_text_readings_round_trip(spark, tiny_dir):
 
 
 def test_empty_field_reads_as_null(spark):
-    path = _write("102170;2013-11-01;06:00:00;;G\n102170;2013-11-01;07:00:00;6.8;\n")
+    path = _write("187430;1987-02-28;18:00:00;;G\n187430;1987-02-28;21:00:00;-3.4;\n")
     rows = read_temperature(spark, path).orderBy("time").collect()
     assert rows[0]["temperature"] is None and rows[1]["quality"] is None
-    assert rows[1]["date"] == dt.date(2013, 11, 1)
+    assert rows[1]["date"] == dt.date(1987, 2, 28)
 
 
 def test_malformed_line_fails(spark):
-    path = _write("102170;2013-11-01;06:00:00;warm;G\n")
+    path = _write("187430;1987-02-28;18:00:00;warm;G\n")
     with pytest.raises(Exception):
         read_temperature(spark, path).collect()
 
 
+@pytest.mark.parametrize("line", ["187430;1987-02-28;18:00:00;warm;G", "187430;1987-02-28"])
+def test_malformed_line_fails_whatever_is_selected(spark, line):
+    path = _write(f"187430;1987-02-28;15:00:00;1.0;G\n{line}\n")
+    with pytest.raises(Exception, match="malformed line"):
+        read_temperature(spark, path).groupBy("station").count().collect()
+
+
+def test_text_values_are_written_unchanged(spark):
+    df = spark.createDataFrame([(" 86350 ", 1.5), (None, None)], "station string, value double")
+    out = os.path.join(tempfile.mkdtemp(prefix="isobar-out-"), "values")
+    write_results(df, out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [" 86350 ;1.5", ";"]
+    with pytest.raises(Exception, match="separator"):
+        write_results(spark.createDataFrame([("a;b",)], "station string"), out + "-bad")
+
+
+def test_file_without_a_folder_is_of_unknown_kind(spark):
+    lines = spark.createDataFrame([("loose.csv", 1, "x")], "file string, line_number long, line string")
+    assert [r.reason for r in invalid_lines(lines).collect()] == ["unknown file kind"]
+
+
 def test_station_catalogue_text(spark):
-    path = _write("102170;ostmark-asarna;2.0;60.2788;12.8538;2013-11-01 00:00:00;2016-09-30 23:59:59;135.0\n")
+    path = _write("187430;norra udden;1.5;63.5;;1987-02-28 00:00:00;;12.0\n")
     row = read_stations(spark, path).collect()[0]
-    assert row["latitude"] == 60.2788
-    assert row["readings_to"] == dt.datetime(2016, 9, 30, 23, 59, 59)
+    assert row["latitude"] == 63.5 and row["longitude"] is None
+    assert row["readings_from"] == dt.datetime(1987, 2, 28) and row["readings_to"] is None
 
 
 def test_region_list_keeps_first_field(spark):
