@@ -27,10 +27,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.common import CACHE_WORDS, table, vocabulary_path
+from isobar.llm.common import table, vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
+CACHE_KEYS = 250_000  # of each of a worker's three caches
 
 SPACE = "▁"  # stands for a space in pieces
 WORD_START = re.compile(r"(?<! ) ")
@@ -49,8 +50,7 @@ def stretch_pattern(pieces: list[str]) -> re.Pattern:
     loose = {"_"}
     while True:
         chars = re.escape("".join(sorted(loose)))
-        pattern = re.compile(rf"{SPACE}*(?:(?:(?![{chars}])[^\W\d])+|(?:(?![{chars}])\d)+"
-                             rf"|(?:[^\w{SPACE}]|[{chars}])+)|{SPACE}+")
+        pattern = re.compile(rf"{SPACE}*(?:[^\W\d{chars}]+|[^\D{chars}]+|(?:[^\w{SPACE}]|[{chars}])+)|{SPACE}+")
         across = {c for p in pieces if not pattern.fullmatch(p) for c in p if c != SPACE}
         if across <= loose:
             return pattern
@@ -59,14 +59,14 @@ def stretch_pattern(pieces: list[str]) -> re.Pattern:
 
 
 class Cache(dict):
-    """Keeps what ``make`` returns for a key, up to ``CACHE_WORDS`` keys at a time."""
+    """Keeps what ``make`` returns for a key, up to ``CACHE_KEYS`` keys at a time."""
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
         self.make = make
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
+        if len(self) >= CACHE_KEYS:
             self.clear()
         value = self[key] = self.make(key)
         return value
@@ -79,14 +79,14 @@ class PieceModel:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = [i for i in range(model.get_piece_size())
                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self.id = {model.id_to_piece(i): i for i in ids}
+        self.packed = {model.id_to_piece(i): i.to_bytes(4, "little") for i in ids}
         self.rank = {model.id_to_piece(i): -model.get_score(i) for i in ids}
         self.byte_id = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.rank))
         self.stretch = stretch_pattern(list(self.rank)).finditer
         self.bytes = [b""] * model.get_piece_size()
-        for piece, i in self.id.items():
-            self.bytes[i] = piece.replace(SPACE, " ").encode()
+        for i in ids:
+            self.bytes[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_id):
             self.bytes[i] = bytes([b])
         self.halves: dict[str, tuple[str, str] | None] = {}
@@ -99,8 +99,8 @@ class PieceModel:
 
     def pack(self, piece: str) -> bytes:
         """Ids of one piece; those of its bytes for a character without a piece."""
-        i = self.id.get(piece)
-        return np.array([i] if i is not None else [self.byte_id[b] for b in piece.encode()], "<i4").tobytes()
+        ids = self.packed.get(piece)
+        return ids if ids is not None else b"".join(self.byte_id[b].to_bytes(4, "little") for b in piece.encode())
 
     def split(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge makes ``piece``; none if merging never makes it."""
@@ -124,8 +124,6 @@ class PieceModel:
         across the border may have come up for merging before one of them.
         """
         key = left, right
-        if (known := self.apart.get(key)) is not None:
-            return known
         rank, before, ties_win = self.rank, np.inf, True
         while True:
             across = rank.get(left + right)
@@ -141,7 +139,7 @@ class PieceModel:
                 before, ties_win, left = made_left, False, self.split(left)[1]
             else:
                 before, ties_win, right = made_right, True, self.split(right)[0]
-        if len(self.apart) >= CACHE_WORDS:
+        if len(self.apart) >= CACHE_KEYS:
             self.apart.clear()
         self.apart[key] = apart
         return apart
@@ -149,19 +147,23 @@ class PieceModel:
     def ends(self, text: str, start: int, stop: int, before: Span | None = None) -> dict[int, int]:
         """For each position up to ``stop`` that a tiling from ``start`` reaches,
         where the piece that ends there starts. ``before``: the piece before ``start``."""
-        whole, longest, apart = self.whole, self.longest, self.stay_apart
+        whole, longest, apart = self.whole, self.longest, self.apart
         came = {} if before is None else {start: before[0]}
+        # the piece that ends at each position from start on
+        last: list[str | None] = [text[before[0]:start] if before else "", *[None] * (stop - start)]
         for end in range(start + 1, stop + 1):
             for begin in range(end - 1, max(start, end - longest) - 1, -1):
+                left = last[begin - start]
+                if left is None:
+                    continue
                 piece = text[begin:end]
                 if piece not in whole and end - begin > 1:
                     continue
-                if begin in came:
-                    if apart(text[came[begin]:begin], piece):
-                        came[end] = begin
-                        break
-                elif begin == start and before is None:
-                    came[end] = begin
+                stay = not left or apart.get((left, piece))
+                if stay is None:
+                    stay = self.stay_apart(left, piece)
+                if stay:
+                    came[end], last[end - start] = begin, piece
                     break
         return came
 
