@@ -5,12 +5,13 @@ Classes are put into groups of similar ones, those that agree in a band of
 minimum hashes. A pair at the threshold shares a group with a probability of
 1 - (1 - 0.8 ** 4) ** 32, which is all but one in 20 million.
 
-Within a group, each class is first compared with one leader, and groups that
-have become connected are done. What is left is settled by token-group blocks:
-members lie in blocks of bounded size, each with the union of its shingles. A
-class meets every block of its group, and opens only those whose union holds
-enough of its own shingles to allow a link. So no task holds a whole group, and
-a group of n copies needs some n comparisons, not n squared.
+Within a group, each class is first compared with a leader, the class that
+shares groups with most others and so lies closest to their common origin. What
+that leaves apart is settled by token-group blocks. A block holds members with
+the union of their shingles and a matrix of which member has which. A class
+meets every block of its group, and opens only those whose union holds enough
+of its own shingles to allow a link. Blocks and the classes that meet them have
+a bounded number of shingles, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm.common import CACHE_WORDS, stored, table
@@ -28,8 +29,7 @@ from isobar.llm.common import CACHE_WORDS, stored, table
 SHINGLE = 5
 PERCENT = 80  # of the union that two sets must share
 BANDS, BAND_ROWS = 32, 4
-LEADER_ROUNDS = 2
-BLOCK = 256
+BLOCK_SHINGLES = 1_000_000  # of a block's members, and of the classes that meet it at once
 
 NO_ID = 2 ** 63 - 1  # rows without an id come last
 SEEDS = np.random.default_rng(20_240_501).integers(1, 2 ** 63, (2, BANDS * BAND_ROWS), dtype=np.uint64) | np.uint64(1)
@@ -117,6 +117,7 @@ def components(links: DataFrame) -> DataFrame:
     smallest, which halves distances, until no root hangs on another class.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = stored(edges, "links")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -129,19 +130,23 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("class"), F.col("b").alias("root"))
 
 
-def open_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``members`` of the groups that still hold several components, with ``root``."""
-    rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    several = rooted.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("band")
-    return rooted.join(several, "band", "left_semi")
+def crowded_groups(classes: DataFrame) -> DataFrame:
+    """``band, class, doc, n_shingles, near`` of all groups with several classes.
+
+    ``near`` is the number of members over all groups of the class.
+    """
+    members = classes.select("class", "doc", "n_shingles", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (members.join(sizes, "band").groupBy("class", "doc", "n_shingles")
+                   .agg(F.sum("n").alias("near"), F.collect_list("band").alias("bands"))
+                   .select("class", "doc", "n_shingles", "near", F.explode("bands").alias("band")))
 
 
-def leader_links(members: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
-    """Links between the classes of a group and its leader, another in each turn."""
-    order = F.struct(F.xxhash64("class", F.lit(turn)).alias("draw"), "class", "root")
-    leaders = members.groupBy("band").agg(F.min(order).alias("leader"))
-    pairs = (members.join(leaders, "band").where("root != leader.root")
-                    .select(F.col("class").alias("a"), F.col("leader.class").alias("b")).distinct())
+def leader_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the classes of a group and its leader."""
+    leaders = members.groupBy("band").agg(F.max(F.struct("near", "class")).alias("leader"))
+    pairs = (members.join(leaders, "band").select(F.col("class").alias("a"), F.col("leader.class").alias("b"))
+                    .where("a != b").distinct())
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -152,43 +157,75 @@ def leader_links(members: DataFrame, sets: DataFrame, turn: int) -> DataFrame:
                  .where(similar("x", "y")).select("a", "b"))
 
 
-def open_blocks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the queries and the members of one block, one per component."""
-    def unpack(items: bytes) -> np.ndarray:
-        return np.frombuffer(items, np.uint64)
+def open_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with ``root``, of the groups that still hold several components.
+
+    A group of two is settled: one of them was the other's leader.
+    """
+    rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    several = (rooted.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n"))
+                     .where("x != y and n > 2").select("band"))
+    return rooted.join(several, "band", "left_semi")
+
+
+class Block:
+    """Which of some sets hold which item, as a sparse matrix over their union."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        items = np.concatenate(sets)
+        order = np.argsort(items, kind="stable")
+        self.union, starts = np.unique(items[order], return_index=True)
+        self.holders = np.split(np.repeat(np.arange(len(sets)), self.sizes)[order], starts[1:])
+
+    def linked(self, items: np.ndarray) -> np.ndarray:
+        """Numbers of the sets that share ``PERCENT`` of their union with ``items``."""
+        at = np.minimum(np.searchsorted(self.union, items), len(self.union) - 1)
+        at = at[self.union[at] == items]
+        if 100 * len(at) < PERCENT * len(items):
+            return at[:0]  # no member can share enough
+        shared = np.bincount(np.concatenate([self.holders[i] for i in at]), minlength=len(self.sizes))
+        return np.flatnonzero(100 * shared >= PERCENT * (self.sizes + len(items) - shared))
 
-    members = [(c, r, unpack(x)) for c, r, x in zip(rows["class"], rows.root, rows["items"])]
-    block = [m for m, query in zip(members, rows["query"]) if not query]
-    union, links = np.unique(np.concatenate([m[2] for m in block] or [np.empty(0, np.uint64)])), []
-    for name, root, items in (m for m, query in zip(members, rows["query"]) if query):
-        if 100 * np.isin(items, union, assume_unique=True).sum() < PERCENT * len(items):
-            continue  # no member can share enough
-        done = {root}
-        for other, its, theirs in block:
-            if its not in done and linked(items, theirs):
-                done.add(its)
-                links.append((name, other))
-    return pd.DataFrame(links, columns=["a", "b"])
 
+def open_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of components that the classes meeting a block link."""
+    rows = rows.assign(items=[np.frombuffer(x, np.uint64) for x in rows["items"]])
+    members, queries = rows[~rows["query"]], rows[rows["query"]]
+    links = set()
+    if len(members) and len(queries):
+        block, roots = Block(list(members["items"])), list(members.root)
+        for root, items in zip(queries.root, queries["items"]):
+            links.update((root, roots[i]) for i in block.linked(items) if roots[i] != root)
+    return pd.DataFrame(list(links), columns=["a", "b"])
 
-def block_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """All links left between the components of each group.
 
-    The members of all components but a group's largest are queries to the
-    blocks of the group; two members of the largest are connected already.
+def block_links(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """All links left between the components of each group, as pairs of roots.
+
+    The members of all components but a group's largest meet the blocks of the
+    group; two members of the largest are connected already.
     """
-    sizes = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("band", "root").agg(F.sum("n_shingles").alias("n"))
     groups = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
-    placed = members.join(groups, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    own = placed.select("band", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int").alias("block"), "class", "root",
-                        F.lit(False).alias("query"))
-    asked = placed.where("root != main.root").select(
-        "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "class", "root", F.lit(True).alias("query"))
-    return (own.unionByName(asked).join(sets, "class").groupBy("band", "block")
-               .applyInPandas(open_blocks, "a binary, b binary"))
+    placed = members.join(groups.select(
+        "band", F.col("main.root").alias("main"), F.ceil(F.col("n") / block_shingles).cast("int").alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / block_shingles).cast("int").alias("turns")), "band")
+
+    def dealt(among: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("class"), F.col(among)).cast("int"))
+
+    def every(among: str) -> Column:
+        return F.sequence(F.lit(0), F.col(among) - 1)
+
+    own = placed.select("band", "class", "root", F.lit(False).alias("query"), dealt("blocks").alias("block"), every("turns").alias("turn"))
+    asked = placed.where("root != main").select(
+        "band", "class", "root", F.lit(True).alias("query"), every("blocks").alias("block"), dealt("turns").alias("turn"))
+    return (own.unionByName(asked).withColumn("block", F.explode("block")).withColumn("turn", F.explode("turn"))
+               .join(sets, "class").groupBy("band", "block", "turn").applyInPandas(open_block, "a binary, b binary"))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
@@ -197,20 +234,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     stay without a component unless they reach a row with one.
     """
     drawn = stored(sketches(docs), "sketches")
-    classes = drawn.where("class is not null").groupBy("class").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
-    members = classes.select("class", "doc", F.explode("bands").alias("band"))
-    full = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(members.join(full, "band", "left_semi"), "groups")
-    sets = stored(class_sets(docs, members.select("doc").distinct()), "sets")
-    groups = members.select("band", "class")
-    left, links, roots = groups.withColumn("root", F.col("class")), None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        found = stored(leader_links(left, sets, turn) if turn < LEADER_ROUNDS else block_links(left, sets), "links")
-        links = found if links is None else links.unionByName(found)
-        if roots is None or not found.isEmpty():
-            roots = components(links)
-            left = stored(open_groups(groups, roots), "open-groups") if turn < LEADER_ROUNDS else left
-    rooted = classes.select("class", "doc").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    classes = (drawn.where("class is not null").groupBy("class")
+                    .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+    groups = stored(crowded_groups(classes), "groups")
+    sets = stored(class_sets(docs, groups.select("doc").distinct()), "sets")
+    roots = components(leader_links(groups, sets))
+    left = stored(open_groups(groups, roots), "open-groups")
+    joined = components(block_links(left, sets, block_shingles)).select(F.col("class").alias("root"), F.col("root").alias("last"))
+    rooted = (classes.select("class", "doc").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+                     .join(joined, "root", "left").withColumn("root", F.coalesce("last", "root")))
     smallest = rooted.groupBy("root").agg(F.min("doc").alias("component"))
     named = rooted.join(smallest, "root").select("class", "component")
 

@@ -31,8 +31,7 @@ def plain(rows: list[tuple]) -> list[tuple]:
     return sorted((doc, len(sets[i]), least[find(i)]) for i, (doc, _) in enumerate(rows))
 
 
-def test_equals_comparing_all_pairs(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(nj, "BLOCK", 8)
+def test_equals_comparing_all_pairs(spark, odd_dir):
     rng = random.Random(5)
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").limit(300).collect()]
     base = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
@@ -43,7 +42,7 @@ def test_equals_comparing_all_pairs(spark, odd_dir, monkeypatch):
         docs.append((10_000 + i, " ".join(copy)))
     docs += [(1, "A b"), (2, "a  B\n"), (3, "b a"), (4, None), (5, " "), (6, "É b c d e"), (7, "é b c d e"), (8, ""), (6, "É b c d e")]
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("class", nj.F.lit("clash"))
-    assert sorted(map(tuple, nj.near_copies(df).collect())) == plain(docs)
+    assert sorted(map(tuple, nj.near_copies(df, block_shingles=2_000).collect())) == plain(docs)
     kept = nj.first_of_copies(df)
     assert kept.columns == df.columns
 
