@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.functions.calendar import month_col, year_col
+from isobar.functions.text import trim_space
 from isobar.operators.filters import filter_years
 from isobar.operators.joins import checked_broadcast, region_members, restrict_to_region
 from isobar.sources.tables import WeatherTables
@@ -170,6 +171,21 @@ def station_monthly_anomaly(temps: DataFrame, years=YEARS, baseline=BASELINE) ->
     return _pooled(sums, ["station"], years, baseline)
 
 
+def regional_warming_trend(temps: DataFrame, region_stations: DataFrame) -> DataFrame:
+    """Degrees per decade by which each region warms: ``region, n_months, trend_per_decade``.
+
+    The slope of a straight line through the region's monthly anomalies, which
+    are means over its stations' own. Regions with one month have no line.
+    """
+    members = region_stations.select("region", trim_space("station").alias("station")).distinct()
+    months = (station_monthly_anomaly(temps).join(members, "station")
+              .groupBy("region", "year", "month").agg(F.avg("anomaly").alias("anomaly")))
+    time = F.col("year") + (F.col("month") - 1) / 12
+    return (months.groupBy("region")
+                  .agg(F.count(F.lit(1)).alias("n_months"), (10 * F.regr_slope("anomaly", time)).alias("trend_per_decade"))
+                  .where("n_months > 1"))
+
+
 def run_regional_anomaly_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
     return regional_anomaly_pooled(t.temperature, t.region_stations)
@@ -205,6 +221,11 @@ def run_all_regions_anomaly_station_weighted(spark: SparkSession, tables_dir: st
     return all_regions_anomaly_station_weighted(t.temperature, t.region_stations)
 
 
+def run_regional_warming_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = WeatherTables(spark, tables_dir)
+    return regional_warming_trend(t.temperature, t.region_stations)
+
+
 def run_station_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_monthly_anomaly(WeatherTables(spark, tables_dir).temperature)
 
@@ -286,3 +307,12 @@ SELECT s.station, s.year, s.month, s.mean_temperature, b.baseline,
        s.mean_temperature - b.baseline AS anomaly
 FROM s JOIN b ON s.station = b.station AND s.month = b.month
 """
+
+REGIONAL_WARMING_TREND_SQL = f"""
+SELECT region, count(*) AS n_months, 10 * regr_slope(anomaly, year + (month - 1) / 12.0) AS trend_per_decade
+FROM (SELECT m.region, a.year, a.month, avg(a.anomaly) AS anomaly
+      FROM ({STATION_MONTHLY_ANOMALY_SQL}) a
+      JOIN (SELECT DISTINCT region, trim(station) AS station FROM region_stations) m USING (station)
+      GROUP BY ALL)
+GROUP BY region HAVING count(*) > 1
+"""

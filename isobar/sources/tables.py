@@ -28,6 +28,8 @@ TABLE_SCHEMAS = {
     "region_stations": schemas.REGION_STATIONS,
     "forecast_targets": schemas.FORECAST_TARGETS,
     "delivery_lines": schemas.DELIVERY_LINES,
+    "archive_lines": schemas.DELIVERY_LINES,
+    "region_list_lines": schemas.DELIVERY_LINES,
 }
 
 

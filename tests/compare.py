@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["stations", "temperature_readings", "precipitation_readings", "region_stations",
-          "forecast_targets", "delivery_lines"]
+          "forecast_targets", "delivery_lines", "archive_lines", "region_list_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
