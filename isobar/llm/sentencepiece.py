@@ -32,9 +32,11 @@ from isobar.llm.common import table, vocabulary_path
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 CACHE_KEYS = 250_000  # of each of a worker's three caches
+KEY_CHARS = 100  # longer keys are not kept
 
 SPACE = "▁"  # stands for a space in pieces
 WORD_START = re.compile(r"(?<! ) ")
+PIECE_WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 START = (0, 0)
 
 Span = tuple[int, int]
@@ -59,16 +61,18 @@ def stretch_pattern(pieces: list[str]) -> re.Pattern:
 
 
 class Cache(dict):
-    """Keeps what ``make`` returns for a key, up to ``CACHE_KEYS`` keys at a time."""
+    """Keeps what ``make`` returns for a key, up to ``CACHE_KEYS`` short keys at a time."""
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
         self.make = make
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHE_KEYS:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= KEY_CHARS:
+            if len(self) >= CACHE_KEYS:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -93,9 +97,12 @@ class PieceModel:
         self.apart: dict[tuple[str, str], bool] = {}
 
         self.whole = {p for p in self.rank if len(p) == 1 or self.split(p)}
-        self.stretches = Cache(lambda text: b"".join(self.pack(text[s:e]) for s, e in self.path(text)))
-        self.words = Cache(lambda word: b"".join(
-            self.stretches[m.group()] for m in self.stretch(SPACE + word.replace(" ", SPACE))))
+        # the longest piece that begins with some three characters
+        self.reach: dict[str, int] = {}
+        for p in self.whole:
+            self.reach[p[:3]] = max(len(p), self.reach.get(p[:3], 0))
+        self.stretches = Cache(lambda text: b"".join(map(self.pack, self.path(text))))
+        self.words = Cache(self.word)
 
     def pack(self, piece: str) -> bytes:
         """Ids of one piece; those of its bytes for a character without a piece."""
@@ -167,9 +174,41 @@ class PieceModel:
                     break
         return came
 
-    def path(self, text: str) -> list[Span]:
-        """The pieces of a text by itself."""
-        return [(0, len(text))] if text in self.whole else trace(self.ends(text, 0, len(text)), 0, len(text))
+    def path(self, text: str) -> list[str]:
+        """The pieces of a text by itself.
+
+        Follows the longest piece first and steps back from dead ends. Only one
+        path leads to a position, so none is tried twice.
+        """
+        whole, apart, reach, size = self.whole, self.apart, self.reach, len(text)
+        pieces, start, left, dead = [], 0, "", set()
+        end = min(size, reach.get(text[:3], 2))
+        while start < size:
+            while end > start:
+                piece = text[start:end]
+                if (piece in whole or end - start == 1) and end not in dead:
+                    stay = not left or apart.get((left, piece))
+                    if stay is None:
+                        stay = self.stay_apart(left, piece)
+                    if stay:
+                        pieces.append(piece)
+                        start, left = end, piece
+                        end = min(size, start + reach.get(text[start:start + 3], 2))
+                        break
+                end -= 1
+            else:
+                dead.add(start)
+                end = start - 1
+                start -= len(pieces.pop())
+                left = pieces[-1] if pieces else ""
+        return pieces
+
+    def word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        text = SPACE + word.replace(" ", SPACE)
+        if word.isalpha():
+            return b"".join(map(self.pack, self.path(text)))
+        return b"".join([self.stretches[m.group()] for m in self.stretch(text)])
 
     def borders(self, text: str, start: int, stop: int) -> list[int]:
         """Positions within ``(start, stop)`` that no piece crosses."""
@@ -207,11 +246,14 @@ class PieceModel:
         """Ids of the pieces after state ``left`` up to and with state ``right``."""
         if left == right and not first:
             return b""
-        start, ids = left[1], []
-        before = None if first else left
-        for cut in [c for c in self.borders(text, low, high) if c > start] + [right[1]]:
-            ids += [self.pack(text[s:e]) for s, e in trace(self.ends(text, start, cut, before), start, cut)]
-            start, before = cut, None
+        start, stop = left[1], right[1]
+        starts = [m.start() for m in PIECE_WORD_START.finditer(text, start + 1, stop)]
+        cut = starts[0] if starts else stop
+        head = trace(self.ends(text, start, cut, None if first else left), start, cut)
+        ids = [self.pack(text[s:e]) for s, e in head]
+        if starts:  # whole words, and the part of the last one that is this chunk's
+            ids += [self.words[text[s + 1:e]] for s, e in zip(starts, starts[1:])]
+            ids += map(self.pack, self.path(text[starts[-1]:stop]))
         return b"".join(ids)
 
     def encode(self, text: str | None) -> np.ndarray:
