@@ -31,7 +31,7 @@ from isobar.llm.common import table, vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
-CACHE_KEYS = 250_000  # of each of a worker's three caches
+CACHE_KEYS = 200_000  # of each of a worker's caches, and as many older ones
 KEY_CHARS = 100  # longer keys are not kept
 
 SPACE = "▁"  # stands for a space in pieces
@@ -61,16 +61,24 @@ def stretch_pattern(pieces: list[str]) -> re.Pattern:
 
 
 class Cache(dict):
-    """Keeps what ``make`` returns for a key, up to ``CACHE_KEYS`` short keys at a time."""
+    """Keeps what ``make`` returns for a short key.
+
+    When ``CACHE_KEYS`` are there, they become the older ones, and those that
+    are asked for again come back from there.
+    """
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
         self.make = make
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= KEY_CHARS:
             if len(self) >= CACHE_KEYS:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -353,13 +361,15 @@ def encode_giants(texts: DataFrame, chunk_chars: int, model: str, folder: str |
 
 
 def encoded(text: Column | str, model: str = MODEL, folder: str | None = None) -> Column:
-    """Column expression: piece ids of ``text``, encoded in one go; none for null or empty."""
+    """Column expression: ``token_ids`` of ``text``, encoded in one go, and whether
+    they decode to it (``restored``); no ids for null or empty."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = piece_model(vocabulary_path(model, folder))
         for texts in batches:
-            yield pd.Series([pieces.encode(t) for t in texts])
+            ids = [pieces.encode(t) for t in texts]
+            yield pd.DataFrame({"token_ids": ids, "restored": [pieces.decode(i) == (t or "") for i, t in zip(ids, texts)]})
 
     return encode(text)
 
@@ -378,23 +388,25 @@ def decoded(ids: Column | str, model: str = MODEL, folder: str | None = None) ->
 
 def encode_documents(docs: DataFrame, chunk_chars: int = CHUNK_CHARS, model: str = MODEL,
                      folder: str | None = None) -> DataFrame:
-    """``doc_id, text, token_ids`` of every row; no ids for a null or empty text.
+    """``doc_id, token_ids, restored`` of every row; no ids for a null or empty text.
 
-    Repeated rows stay, and other columns are ignored.
+    ``restored`` says whether decoding the ids gives the text back. Repeated rows
+    stay, and other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     giants = docs.where(giant).withColumn("text_key", F.sha2("text", 256))
     ids = encode_giants(giants.select("text_key", "text").dropDuplicates(["text_key"]), chunk_chars, model, folder)
-    return (docs.where(~giant).withColumn("token_ids", encoded("text", model, folder))
-                .unionByName(giants.join(ids, "text_key").drop("text_key")))
+    whole = docs.where(~giant).select("doc_id", encoded("text", model, folder).alias("__encoded"))
+    joined = giants.join(ids.withColumnRenamed("token_ids", "__ids"), "text_key")
+    return whole.select("doc_id", "__encoded.*").unionByName(joined.select(
+        "doc_id", F.col("__ids").alias("token_ids"), (decoded("__ids", model, folder) == F.col("text")).alias("restored")))
 
 
 def encode_and_restore(docs: DataFrame, **options) -> DataFrame:
     """Piece ids of every document, their number, and whether decoding restores the text."""
-    return (encode_documents(docs, **options)
-            .select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                    (decoded("token_ids") == F.coalesce("text", F.lit(""))).alias("restored")))
+    return encode_documents(docs, **options).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")
 
 
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
