@@ -31,7 +31,7 @@ from isobar.llm.common import table, vocabulary_path
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
-CACHE_KEYS = 200_000  # of each of a worker's caches, and as many older ones
+CACHE_KEYS = 120_000  # of each of a worker's caches, and as many older ones
 KEY_CHARS = 100  # longer keys are not kept
 
 SPACE = "▁"  # stands for a space in pieces
@@ -214,9 +214,11 @@ class PieceModel:
     def word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
         text = SPACE + word.replace(" ", SPACE)
-        if word.isalpha():
-            return b"".join(map(self.pack, self.path(text)))
-        return b"".join([self.stretches[m.group()] for m in self.stretch(text)])
+        if not word.isalpha():
+            first, *others = [m.group() for m in self.stretch(text)]
+            if others:
+                return self.words[first[1:]] + b"".join(map(self.stretches.__getitem__, others))
+        return b"".join(map(self.pack, self.path(text)))
 
     def borders(self, text: str, start: int, stop: int) -> list[int]:
         """Positions within ``(start, stop)`` that no piece crosses."""
