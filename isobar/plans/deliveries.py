@@ -54,8 +54,7 @@ def quarantine_delivery_lines(lines: DataFrame) -> DataFrame:
 def latest_deliveries(delivered: DataFrame, kind: str) -> DataFrame:
     """One row per key: the delivered reading with the greatest (file, line_number)."""
     best = F.max(F.struct("file", "line_number", kind, "quality")).alias("__best")
-    return (delivered.groupBy(*KEY).agg(best)
-                     .select(*KEY, F.col(f"__best.{kind}").alias(kind), F.col("__best.quality").alias("quality")))
+    return delivered.groupBy(*KEY).agg(best).select(*KEY, "__best.*")
 
 
 def upsert_readings(readings: DataFrame, delivered: DataFrame, kind: str,
@@ -72,7 +71,7 @@ def upsert_readings(readings: DataFrame, delivered: DataFrame, kind: str,
     if broadcast_keys:
         keys = F.broadcast(keys)
     kept = readings.join(keys, KEY, "left_anti")
-    return kept.unionByName(latest.select("station", "date", "time", kind, "quality"))
+    return kept.unionByName(latest.select(kept.columns))
 
 
 def _bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -188,14 +187,24 @@ class ReadingsTable:
     # Reading.
     def read(self) -> DataFrame:
         """The current table: the base with all committed files upserted."""
+        return self._with_origin().select(self.schema.fieldNames())
+
+    def _with_origin(self) -> DataFrame:
+        """The current table with the ``file`` and ``line_number`` that each
+        delivered row came from, which settle whether a later commit replaces it."""
+        schema = f"file string, line_number bigint, station string, date date, time string, " \
+                 f"{self.kind} double, quality string"
         base_path, _ = self._base()
-        base = read_parquet_table(self.spark, base_path, self.schema)
-        delta_schema = f"file string, line_number bigint, station string, date date, time string, " \
-                       f"{self.kind} double, quality string"
-        deltas = self._batches("batches", delta_schema)
+        if base_path.startswith(self._p("base/")):
+            base = self.spark.read.schema(schema).parquet(base_path)
+        else:
+            base = read_parquet_table(self.spark, base_path, self.schema).withColumns(
+                {"file": F.lit(None).cast("string"), "line_number": F.lit(None).cast("bigint")})
+        deltas = self._batches("batches", schema)
         if deltas is None:
             return base
-        return upsert_readings(base, deltas, self.kind, _bounded(deltas))
+        earlier = base.where("file is not null").join(deltas.select(*KEY), KEY, "left_semi")
+        return upsert_readings(base, deltas.unionByName(earlier), self.kind, _bounded(deltas))
 
     def quarantine(self) -> DataFrame:
         """Invalid lines of all committed files."""
@@ -210,7 +219,7 @@ class ReadingsTable:
         version = (log.agg(F.max("version")).collect()[0][0] or 0) + 1
         folded = self._committed_batches()
         out = self._p(f"base/v={version}")
-        snapshot = self.read()
+        snapshot = self._with_origin()
         if files:
             snapshot = snapshot.repartition(files)
         snapshot.write.mode("overwrite").parquet(out)

@@ -102,6 +102,27 @@ def test_later_delivery_wins(spark):
                    ("100001", dt.date(2016, 9, 30), "07:00:00", None, None)]
 
 
+def test_earlier_file_after_compaction_does_not_win(spark, tmp_path):
+    spark.createDataFrame([("100001", dt.date(2016, 9, 30), "06:00:00", 1.0, "G"),
+                           ("100001", dt.date(2016, 9, 30), "07:00:00", 1.5, "G")],
+                          schemas.TEMPERATURE).write.parquet(f"{tmp_path}/given")
+    # Delivered lines made up for the test; the file of the first day comes in last.
+    late = spark.createDataFrame([
+        ("incoming/temperature/2016-10-01/a.csv", 1, "100001;2016-09-30;06:00:00;2.0;G"),
+        ("incoming/temperature/2016-10-01/a.csv", 2, "100001;2016-09-30;07:00:00;2.5;G"),
+        ("no-folder.csv", 1, "100001;2016-09-30;07:00:00;9.0;G")], schemas.DELIVERY_LINES)
+    first = spark.createDataFrame([
+        ("incoming/temperature/2016-10-02/a.csv", 1, "100001;2016-09-30;06:00:00;3.0;Y")], schemas.DELIVERY_LINES)
+    table = deliveries.ReadingsTable.create(spark, f"{tmp_path}/table", f"{tmp_path}/given")
+    want = [("100001", dt.date(2016, 9, 30), "06:00:00", 3.0, "Y"),
+            ("100001", dt.date(2016, 9, 30), "07:00:00", 2.5, "G")]
+    for lines in (first, late):
+        table.apply(lines)
+        table.compact()
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert table.apply(first.unionByName(late)) == 0
+
+
 def test_resume_after_stops_equals_merge(spark, small_dir):
     t = WeatherTables(spark, small_dir)
     root = tempfile.mkdtemp(prefix="isobar-resume-")
