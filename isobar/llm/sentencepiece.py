@@ -32,6 +32,7 @@ from isobar.llm.common import table, vocabulary_path
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 CACHE_KEYS = 120_000  # of each of a worker's caches, and as many older ones
+OUTPUT_ROWS = 500  # sent back at a time, as ids take more room than their text
 KEY_CHARS = 100  # longer keys are not kept
 
 SPACE = "▁"  # stands for a space in pieces
@@ -369,7 +370,7 @@ def encoded(text: Column | str, model: str = MODEL, folder: str | None = None) -
     @F.pandas_udf("token_ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = piece_model(vocabulary_path(model, folder))
-        for texts in batches:
+        for texts in (b[i:i + OUTPUT_ROWS] for b in batches for i in range(0, len(b), OUTPUT_ROWS)):
             ids = [pieces.encode(t) for t in texts]
             yield pd.DataFrame({"token_ids": ids, "restored": [pieces.decode(i) == (t or "") for i, t in zip(ids, texts)]})
 
