@@ -114,7 +114,8 @@ def components(links: DataFrame) -> DataFrame:
     """``class, root``: for every class that ``a, b`` links, the smallest it reaches.
 
     Alternates between hanging all larger neighbours and all smaller ones on the
-    smallest, which halves distances, until no root hangs on another class.
+    smallest, which halves distances, until every class stands in the edges once
+    as a root, or once as hanging on one.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges = stored(edges, "links")
@@ -126,7 +127,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = stored(small.select("e.*").where("a != b").distinct(), "components")
-        if edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        places = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
+        if places.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
             return edges.select(F.col("a").alias("class"), F.col("b").alias("root"))
 
 

@@ -47,5 +47,18 @@ def test_equals_comparing_all_pairs(spark, odd_dir):
     assert kept.columns == df.columns
 
 
+def test_every_class_has_one_root(spark):
+    rng = random.Random(3)
+    links, least = [(4, 1), (4, 3), (5, 3), (5, 2)], dict.fromkeys((1, 2, 3, 4, 5), 1)
+    for start in range(10, 2_000, 10):  # paths that visit their numbers in random order
+        path = rng.sample(range(start, start + 10), rng.randint(2, 10))
+        links += zip(path, path[1:])
+        least |= dict.fromkeys(path, min(path))
+    for part in (links[:4], links):
+        found = nj.components(spark.createDataFrame(part, "a long, b long")).collect()
+        names = {name for link in part for name in link}
+        assert sorted(map(tuple, found)) == sorted((name, least[name]) for name in names if least[name] != name)
+
+
 def test_no_documents(spark):
     assert nj.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
