@@ -18,6 +18,8 @@ MIN_WORDS = 10
 WINDOW = 5  # words in a passage that may repeat
 MAX_REPEATED_PERCENT = 20
 MAX_LOST_PERCENT = 50
+LONG_LINE = 100  # words, from which on running text may repeat most of its words
+PHRASE_SHARE = 6  # a boilerplate phrase counts in lines of up to so many times its length
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -42,25 +44,40 @@ def symbol_count(text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))
 
 
+def passages_repeat(words: Column) -> Column:
+    """Whether over half of the passages of ``WINDOW`` words repeat an earlier one."""
+
+    def repeat(held: Column) -> Column:
+        n = F.size(held) - (WINDOW - 1)
+        passages = F.transform(F.sequence(F.lit(1), n), lambda at: F.xxhash64(F.slice(held, at, WINDOW)))
+        return 2 * F.size(F.array_distinct(passages)) < n
+
+    # an array of one entry, so that the words are split once and not for every passage
+    return F.get(F.transform(F.array(words), repeat), F.lit(0))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is anything but running text.
 
     * punctuation: over a tenth of its characters are symbols, or over a third
       of its words are exclamations;
     * navigation: a bar for every four words or fewer, three bars at least;
-    * repetition: ten words or more, of which under a third are distinct;
-    * boilerplate: it holds one of the known phrases.
+    * repetition: ten words or more, of which under a third are distinct. Running
+      text also gets there when it is long, so in long lines over half of the
+      passages must repeat an earlier one as well;
+    * boilerplate: known phrases make up a sixth of it or more.
     """
     words, lower = words_of(line), F.lower(line)
     bars, n = occurrences(line, "|"), F.size(words)
     phrase = lower.contains(BOILERPLATE[0])
     for text in BOILERPLATE[1:]:
         phrase = phrase | lower.contains(text)
+    phrase_chars = F.length(lower) - F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), ""))
     return ((10 * symbol_count(line) > F.length(line))
             | ((occurrences(line, "!") >= 3) & (3 * occurrences(line, "!") > n))
             | ((bars >= 3) & (4 * bars >= n))
-            | ((n >= 10) & (3 * F.size(F.array_distinct(words)) < n))
-            | phrase)
+            | ((n >= 10) & (3 * F.size(F.array_distinct(words)) < n) & ((n <= LONG_LINE) | passages_repeat(words)))
+            | (phrase & (PHRASE_SHARE * phrase_chars >= F.length(line))))
 
 
 def repeated_words(windows: Column) -> Column:

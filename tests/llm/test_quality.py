@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from isobar.llm import quality
@@ -42,6 +43,21 @@ def test_lines_are_judged_before_the_document(spark):
     assert sorted(r.doc_id for r in quality.keep_clean(docs).collect()) == [1, 3]
 
 
+def test_long_lines_are_judged_by_the_same_measure(spark):
+    rng = random.Random(4)
+    prose = " ".join(f"word{int(rng.paretovariate(0.8)) % 3_000}" for _ in range(30_000))
+    notice = "Visitors asked the museum how its privacy policy came about, and the director explained at length " * 2
+    # made-up lines: long running text, a passing mention of a phrase, and true repetition and boilerplate
+    rows = [(1, prose), (2, notice), (3, "buy this cheap watch now " * 3_000), (4, "now or never " * 8),
+            (5, "This work is licensed under the GNU General Public License, version 3.")]
+    lines = spark.createDataFrame(rows, "id long, line string")
+    assert 3 * len(set(prose.split())) < 30_000
+    assert sorted(r.id for r in lines.where(quality.line_fails(quality.F.col("line"))).collect()) == [3, 4, 5]
+    # within a lambda function, as the measures use it
+    inner = quality.F.size(quality.F.filter(quality.F.array("line"), quality.line_fails)) == 1
+    assert sorted(r.id for r in lines.where(inner).collect()) == [3, 4, 5]
+
+
 def test_clean_documents_stay_and_junk_goes(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").where("toxic = 0")
