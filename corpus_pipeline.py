@@ -19,15 +19,19 @@ from isobar.llm.quality import keep_clean
 from isobar.llm.sentencepiece import encode_and_restore
 
 
+def with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``changed`` with the columns of ``docs`` and ``n_chars`` of its new texts."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
-    return keep_clean(docs)
+    """Takes out lines that fail the quality rules, and documents that lose too much or fail as a whole."""
+    return with_length(keep_clean(docs), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes lines out of all documents but the first that holds them."""
-    without = drop_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return without.select(docs.columns)
+    return with_length(drop_lines(docs), docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

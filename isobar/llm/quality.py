@@ -46,14 +46,9 @@ def symbol_count(text: Column) -> Column:
 
 def passages_repeat(words: Column) -> Column:
     """Whether over half of the passages of ``WINDOW`` words repeat an earlier one."""
-
-    def repeat(held: Column) -> Column:
-        n = F.size(held) - (WINDOW - 1)
-        passages = F.transform(F.sequence(F.lit(1), n), lambda at: F.xxhash64(F.slice(held, at, WINDOW)))
-        return 2 * F.size(F.array_distinct(passages)) < n
-
-    # an array of one entry, so that the words are split once and not for every passage
-    return F.get(F.transform(F.array(words), repeat), F.lit(0))
+    n = F.size(words) - (WINDOW - 1)
+    passages = F.transform(F.sequence(F.lit(1), n), lambda at: F.xxhash64(F.slice(words, at, WINDOW)))
+    return 2 * F.size(F.array_distinct(passages)) < n
 
 
 def line_fails(line: Column) -> Column:
@@ -67,17 +62,23 @@ def line_fails(line: Column) -> Column:
       passages must repeat an earlier one as well;
     * boilerplate: known phrases make up a sixth of it or more.
     """
-    words, lower = words_of(line), F.lower(line)
-    bars, n = occurrences(line, "|"), F.size(words)
-    phrase = lower.contains(BOILERPLATE[0])
-    for text in BOILERPLATE[1:]:
-        phrase = phrase | lower.contains(text)
-    phrase_chars = F.length(lower) - F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), ""))
-    return ((10 * symbol_count(line) > F.length(line))
-            | ((occurrences(line, "!") >= 3) & (3 * occurrences(line, "!") > n))
-            | ((bars >= 3) & (4 * bars >= n))
-            | ((n >= 10) & (3 * F.size(F.array_distinct(words)) < n) & ((n <= LONG_LINE) | passages_repeat(words)))
-            | (phrase & (PHRASE_SHARE * phrase_chars >= F.length(line))))
+
+    def fails(held: Column) -> Column:
+        words, lower = held["words"], held["lower"]
+        bars, n = occurrences(line, "|"), F.size(words)
+        phrase = lower.contains(BOILERPLATE[0])
+        for text in BOILERPLATE[1:]:
+            phrase = phrase | lower.contains(text)
+        phrase_chars = F.length(lower) - F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), ""))
+        return ((10 * symbol_count(line) > F.length(line))
+                | ((occurrences(line, "!") >= 3) & (3 * occurrences(line, "!") > n))
+                | ((bars >= 3) & (4 * bars >= n))
+                | ((n >= 10) & (3 * F.size(F.array_distinct(words)) < n) & ((n <= LONG_LINE) | passages_repeat(words)))
+                | (phrase & (PHRASE_SHARE * phrase_chars >= F.length(line))))
+
+    # an array of one entry, so that the words are split once and not for every rule
+    held = F.array(F.struct(words_of(line).alias("words"), F.lower(line).alias("lower")))
+    return F.get(F.transform(held, fails), F.lit(0))
 
 
 def repeated_words(windows: Column) -> Column:
@@ -99,10 +100,12 @@ def repeated_words(windows: Column) -> Column:
 
 
 def quality_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with one struct column ``measures``; a null text has no words.
+    """``docs`` with the columns ``measures`` and ``clean_text``; a null text has no words.
 
-    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words``, ``base_failed`` and ``kept``.
+    ``measures`` is a struct of ``n_words``, ``word_chars``, ``n_symbols``,
+    ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``, all of the
+    text as it came. ``clean_text`` is the text without its failing lines,
+    null if the text fails the base rules.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     long = "long"
@@ -113,16 +116,23 @@ def quality_measures(docs: DataFrame) -> DataFrame:
             F.slice("hashes", F.lit(1), F.size("hashes") - (WINDOW - 1)),
             lambda h, i: F.xxhash64(h, *[F.get(F.col("hashes"), i + k) for k in range(1, WINDOW)]))
     ).otherwise(F.array().cast("array<bigint>")).alias("windows"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    def filled(line: Column) -> Column:
+        return F.btrim(line, F.lit(SPACES)) != ""
+
+    def chars(lines: str) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
+
     counted = windows.select(
         "doc", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
-        symbol_count(F.col("text")).alias("n_symbols"), lines.alias("lines"),
+        symbol_count(F.col("text")).alias("n_symbols"),
+        F.split("text", "\n").alias("all_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"),
                repeated_words(F.col("windows"))).otherwise(0).alias("n_repeat_words"))
-    lost = F.aggregate(F.filter("lines", line_fails), F.lit(0), lambda total, line: total + F.length(line))
-    there = F.aggregate("lines", F.lit(0), lambda total, line: total + F.length(line))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words").cast(long) > MAX_REPEATED_PERCENT * F.col("n_words").cast(long)))
+    counted = counted.select("*", F.filter("all_lines", filled).alias("lines"), F.when(
+        ~base_failed, F.filter("all_lines", lambda line: ~(filled(line) & line_fails(line)))).alias("good_lines"))
+    lost = chars("all_lines") - chars("good_lines")
     # Exploding one entry keeps filters on the measures above this step. Pushed
     # below it, they would work out the hashes anew for every window.
     return counted.select("doc.*", F.explode(F.array(F.struct(
@@ -130,13 +140,14 @@ def quality_measures(docs: DataFrame) -> DataFrame:
         F.col("n_symbols").cast(long).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast(long).alias("n_dup_lines"),
         F.col("n_repeat_words").cast(long).alias("n_repeat_words"), base_failed.alias("base_failed"),
-        F.when(base_failed, False).otherwise(100 * lost <= MAX_LOST_PERCENT * there).alias("kept")))).alias("measures"))
+        F.when(base_failed, False).otherwise(100 * lost <= MAX_LOST_PERCENT * chars("lines")).alias("kept")))).alias("measures"),
+        F.array_join("good_lines", "\n").alias("clean_text"))
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their own columns and whole texts."""
-    judged = quality_measures(docs.select(F.struct("*").alias("row"), "text"))
-    return judged.where("measures.kept").select("row.*")
+    """The documents that pass all rules, with their own columns; ``text`` is without its failing lines."""
+    judged = quality_measures(docs.select(F.struct("*").alias("row"), "text")).where("measures.kept")
+    return judged.select(*[F.col("clean_text").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from isobar.llm import quality
 
 
@@ -40,7 +41,17 @@ def test_lines_are_judged_before_the_document(spark):
     rows = [(1, f"{prose}\n{prose[::-1]}\n{menu}"), (2, f"{prose}\n{menu} | A\n{menu} | B\n{menu} | C"),
             (3, prose), (4, "BUY NOW!! " * 3 + "CHEAP!! GOOD!! FAST!! BEST!! NEW!! WOW!!")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(r.doc_id for r in quality.keep_clean(docs).collect()) == [1, 3]
+    kept = {r.doc_id: r.text for r in quality.keep_clean(docs).collect()}
+    assert kept == {1: f"{prose}\n{prose[::-1]}", 3: prose}
+
+
+def test_only_failing_lines_are_taken_out(spark):
+    prose = "The storm reached the coast at noon and moved inland until the evening."
+    text = f"\n{prose}\n \nAll rights reserved.\n{prose.upper()}\n\n"
+    docs = spark.createDataFrame([(text, 7, len(text))], "text string, doc_id long, n_chars int")
+    row = corpus_pipeline.quality_rules(spark, docs, "").first()
+    clean = text.replace("All rights reserved.\n", "")
+    assert tuple(row) == (clean, 7, len(clean))
 
 
 def test_long_lines_are_judged_by_the_same_measure(spark):
