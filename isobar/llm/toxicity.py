@@ -4,7 +4,9 @@ The lexicon is learned from labelled documents: words, and word beginnings for
 languages that inflect, that stand in toxic documents far more often than in
 others. A trie holds it. A Levenshtein automaton runs over the trie, so one pass
 over a word finds lexicon words that it may misspell. Its states are worked out
-when first met and kept, which leaves one look-up per letter.
+when first met and kept, which leaves one look-up per letter. Short entries are
+close to many harmless words, so their misspellings are counted apart. Digits and
+symbols within a word stand for any letter.
 
 Hits in quotation marks, or near words that report speech, count as quotation
 rather than abuse. A logistic model turns a document's numbers of hits into a
@@ -29,22 +31,25 @@ LEXICON_SIZE = 400  # entries at most, the best by evidence
 STEMS = (5, 7)  # letters of a word beginning
 MIN_RATIO = 20.0  # how much likelier an entry is in a toxic document
 MIN_DOCS = 3
-FUZZY_LETTERS = 6  # shorter words are not searched for misspellings
-MOST_HITS = (7, 3, 3)  # counts above these say no more
+FUZZY_LETTERS = 6  # misspellings of shorter entries are ``NEAR`` only
+NEAR_LETTERS = 4  # shorter entries have no misspellings
+MOST_HITS = (7, 3, 3, 3)  # counts above these say no more
 
 FOLDS = 5
 LEXICON_FOLDS = (1, 2, 3)  # the others but 0 fit the model; 0 is held out
 
 WORD = re.compile(r"[^\W\d_]{3,}")
+MASK = r"[\d*@$!#]"  # stands for a letter within a word
+TOKEN = re.compile(rf"(?<!\w)[^\W\d_]*+(?:{MASK}+[^\W\d_]+)+|{WORD.pattern}")
 CONTEXT_CHARS = 30
 QUOTES = "\"“”„«»‘’"
 REPORTING = re.compile(r"\b(?:said|says|called|wrote|quoted?|the (?:word|term))\b")
 
-EXACT, FUZZY = 2, 1
+EXACT, FUZZY, NEAR = 3, 2, 1
 
 
 class FuzzyLexicon(dict):
-    """Maps a word to ``EXACT``, ``FUZZY`` or 0, as it stands in the lexicon.
+    """Maps a word to ``EXACT``, ``FUZZY``, ``NEAR`` or 0, as it stands in the lexicon.
 
     ``entries`` are words, or word beginnings that end in ``*``.
     """
@@ -53,6 +58,7 @@ class FuzzyLexicon(dict):
         super().__init__()
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
+        self.whole: dict[int, str] = {}
         for entry in entries:
             node = 0
             for letter in entry.rstrip("*"):
@@ -62,6 +68,8 @@ class FuzzyLexicon(dict):
                 node = self.children[node][letter]
             if entry.endswith("*") or node not in self.ends:
                 self.ends[node] = entry
+            if not entry.endswith("*"):
+                self.whole[node] = entry
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: dict[tuple[int, str], int] = {}
@@ -88,9 +96,25 @@ class FuzzyLexicon(dict):
         new = self.steps[state, letter] = self.state(places)
         return new
 
+    def masked(self, word: str) -> int:
+        """``EXACT`` if letters in place of digits and symbols give an entry; else the best of the parts."""
+        letters = sum(map(str.isalpha, word))
+        if letters >= NEAR_LETTERS - 1 and 2 * letters > len(word):
+            nodes = {0}
+            for depth, letter in enumerate(word, 1):
+                nodes = {child for node in nodes for own, child in self.children[node].items() if own == letter or not letter.isalpha()}
+                if depth >= NEAR_LETTERS and any(self.ends.get(node, "").endswith("*") for node in nodes):
+                    return EXACT
+            if len(word) >= NEAR_LETTERS and any(node in self.ends for node in nodes):
+                return EXACT
+        return max((self[part] for part in WORD.findall(word)), default=0)
+
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHE_WORDS:
             self.clear()
+        if not word.isalpha():
+            found = self[word] = self.masked(word)
+            return found
         state, node, found = self.start, 0, 0
         for letter in word:
             node = self.children[node].get(letter, -1) if node >= 0 else -1
@@ -103,9 +127,12 @@ class FuzzyLexicon(dict):
         else:
             if node in self.ends:
                 found = EXACT
-            elif any(len(self.ends.get(at, "*").rstrip("*")) >= FUZZY_LETTERS and not self.ends[at].endswith("*")
-                     for at, _ in self.members[state]):
-                found = FUZZY
+            else:
+                near = [self.whole[at] for at, _ in self.members[state] if at in self.whole]
+                if any(len(entry) >= FUZZY_LETTERS for entry in near):
+                    found = FUZZY
+                elif any(len(entry) >= NEAR_LETTERS and entry[0] == word[0] for entry in near):
+                    found = NEAR
         self[word] = found
         return found
 
@@ -116,16 +143,18 @@ def quoted(text: str, start: int, end: int) -> bool:
     return (any(q in before for q in QUOTES) and any(q in after for q in QUOTES)) or bool(REPORTING.search(before))
 
 
-def hits(lexicon: FuzzyLexicon, text: str | None) -> tuple[int, int, int]:
-    """Numbers of exact, misspelled and quoted hits, up to ``MOST_HITS``."""
+def hits(lexicon: FuzzyLexicon, text: str | None) -> tuple[int, int, int, int]:
+    """Numbers of exact, misspelled, quoted and near hits, up to ``MOST_HITS``."""
     lower = (text or "").lower()
-    words = WORD.findall(lower)
+    words = TOKEN.findall(lower)
     kinds = list(map(lexicon.__getitem__, words))
     if not any(kinds):
-        return 0, 0, 0
-    counts = [0, 0, 0]
-    for kind, match in zip(kinds, WORD.finditer(lower)):
-        if kind:
+        return 0, 0, 0, 0
+    counts = [0, 0, 0, 0]
+    for kind, match in zip(kinds, TOKEN.finditer(lower)):
+        if kind == NEAR:
+            counts[3] += 1
+        elif kind:
             counts[2 if quoted(lower, *match.span()) else 0 if kind == EXACT else 1] += 1
     return tuple(map(min, counts, MOST_HITS))
 
@@ -167,13 +196,13 @@ def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
     return [row.form for row in best.collect()]
 
 
-def inputs(exact: np.ndarray, fuzzy: np.ndarray, quotes: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(exact)), exact > 0, np.log1p(exact), np.log1p(fuzzy), np.log1p(quotes)], axis=1).astype(float)
+def inputs(exact: np.ndarray, fuzzy: np.ndarray, quotes: np.ndarray, near: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones(len(exact)), exact > 0, np.log1p(exact), np.log1p(fuzzy), np.log1p(quotes), np.log1p(near)], axis=1).astype(float)
 
 
 def fit(cells: pd.DataFrame) -> np.ndarray:
     """Weights of a logistic model from counts per combination of hits, by Newton's method."""
-    x, y, n = inputs(*(cells[c].to_numpy() for c in ("exact", "fuzzy", "quotes"))), cells.toxic.to_numpy(), cells.n.to_numpy()
+    x, y, n = inputs(*(cells[c].to_numpy() for c in ("exact", "fuzzy", "quotes", "near"))), cells.toxic.to_numpy(), cells.n.to_numpy()
     weights, ridge = np.zeros(x.shape[1]), np.diag([0.01] + [0.1] * (x.shape[1] - 1))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -191,19 +220,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     lexicon = learn_lexicon(labelled(docs, labels, LEXICON_FOLDS))
 
-    @F.pandas_udf("exact int, fuzzy int, quotes int")
+    @F.pandas_udf("exact int, fuzzy int, quotes int, near int")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fuzzy = FuzzyLexicon(lexicon)
         for texts in batches:
-            yield pd.DataFrame([hits(fuzzy, text) for text in texts], columns=["exact", "fuzzy", "quotes"]).astype("int32")
+            yield pd.DataFrame([hits(fuzzy, text) for text in texts], columns=["exact", "fuzzy", "quotes", "near"]).astype("int32")
 
     found = stored(docs.select("doc_id", counted("text").alias("hits")).select("doc_id", "hits.*"), "hits")
     fitting = tuple(f for f in range(1, FOLDS) if f not in LEXICON_FOLDS)
     # one row per combination of capped counts and label
     cells = (labelled(found, labels, fitting).withColumn("toxic", (F.col("toxic") > 0).cast("int"))
-             .groupBy("exact", "fuzzy", "quotes", "toxic").agg(F.count(F.lit(1)).alias("n")).toPandas())
-    weights = fit(cells) if len(cells) else np.array([-3.0, 3.0, 1.0, 0.5, 0.0])
-    terms = (F.lit(1.0), (F.col("exact") > 0).cast("double"), F.log1p("exact"), F.log1p("fuzzy"), F.log1p("quotes"))
+             .groupBy("exact", "fuzzy", "quotes", "near", "toxic").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    weights = fit(cells) if len(cells) else np.array([-3.0, 3.0, 1.0, 0.5, 0.0, 0.0])
+    terms = (F.lit(1.0), (F.col("exact") > 0).cast("double"), F.log1p("exact"), F.log1p("fuzzy"), F.log1p("quotes"), F.log1p("near"))
     total = sum((float(w) * term for w, term in zip(weights, terms)), F.lit(0.0))
     return (found.withColumn("score", 1 / (1 + F.exp(-total)))
                  .select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))

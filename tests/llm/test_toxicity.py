@@ -17,19 +17,29 @@ def distance(a: str, b: str) -> int:
 
 
 def test_automaton_equals_edit_distance():
-    words, rng = ["abcabc", "abcdabc", "ccbbaa", "abc"], random.Random(2)
+    words, rng = ["abcabc", "abcdabc", "ccbbaa", "abc", "dbca"], random.Random(2)
     lexicon = tx.FuzzyLexicon([*words, "dda*"])
     for _ in range(3000):
         word = "".join(rng.choices("abcd", k=rng.randint(1, 9)))
         near = any(distance(word, w) <= 1 for w in words if len(w) >= tx.FUZZY_LETTERS)
-        want = tx.EXACT if word in words or word.startswith("dda") else tx.FUZZY if near else 0
+        short = any(distance(word, w) <= 1 and w[0] == word[0] for w in words if len(w) >= tx.NEAR_LETTERS)
+        want = tx.EXACT if word in words or word.startswith("dda") else tx.FUZZY if near else tx.NEAR if short else 0
         assert lexicon[word] == want, word
 
 
 def test_quotation_is_told_from_abuse():
     lexicon = tx.FuzzyLexicon(["worthless"])
-    assert tx.hits(lexicon, "You are worthless, and worthles too") == (1, 1, 0)
-    assert tx.hits(lexicon, 'They wrote "worthless" on the wall') == (0, 0, 1)
+    assert tx.hits(lexicon, "You are worthless, and worthles too") == (1, 1, 0, 0)
+    assert tx.hits(lexicon, 'They wrote "worthless" on the wall') == (0, 0, 1, 0)
+
+
+def test_short_and_masked_terms_are_found():
+    lexicon = tx.FuzzyLexicon(["moron", "idiot", "idiot*", "stupid", "scum"])
+    # misspellings made up for the test
+    assert tx.hits(lexicon, "m0ron, stup1d id*ot! $cum m0r0n") == (5, 0, 0, 0)
+    assert tx.hits(lexicon, "you morron, you idot") == (0, 0, 0, 2)
+    assert tx.hits(lexicon, "oron 2nd 1940s h2o 12:30 a1b2 covid19") == (0, 0, 0, 0)
+    assert tx.hits(lexicon, "idiot!really, moron2") == (2, 0, 0, 0)
 
 
 def test_held_out_accuracy(spark, small_dir):
