@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.llm.common import table
+from isobar.llm.packing import bucketed, pack, unpack
 from isobar.llm.words import join_words, split_words
 
 WINDOW = 13
@@ -34,8 +35,8 @@ BUCKET_BYTES = 16_000_000  # of text whose keys meet in one bucket
 LAST = 2 ** 63 - 1  # documents without an id come after all others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-KEYS = "bucket int, shard int, keys binary, docs binary"
-MARKS = "shard int, keys binary, owners binary"
+KEYS = "bucket long, part long, keys binary, found binary"  # ``found``: documents
+MARKS = "part long, keys binary, found binary"
 
 
 class Shard:
@@ -87,40 +88,25 @@ def packed(shard: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.T
     order, first, last = grouped(keys, docs)
     several = docs[order[first]] != docs[order[last]]
     kept = np.sort(np.concatenate([order[first], order[last[several]]]))
-    keys, docs = keys[kept], docs[kept]
-    bucket = (keys % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    found, starts = np.unique(bucket[order], return_index=True)
-    parts = np.split(order, starts[1:]) if len(found) else []
-    return pa.table([pa.array(found), pa.array(np.full(len(found), shard, np.int32)),
-                     pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                     pa.array([docs[p].tobytes() for p in parts], pa.binary())], names=["bucket", "shard", "keys", "docs"])
-
-
-def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(part, kind) for part in column.to_pylist()]
+    return bucketed(shard, keys[kept], docs[kept], buckets)
 
 
 def shared(rows: pa.Table) -> pa.Table:
     """The keys of a bucket that several documents hold, with the smallest, for each shard that has them."""
-    parts = unpacked(rows["keys"], np.uint64)
-    keys, docs = np.concatenate(parts), np.concatenate(unpacked(rows["docs"], np.int64))
+    keys, starts, ends = unpack(rows["keys"], np.uint64)
+    docs = unpack(rows["found"], np.int64)[0]
     order, first, last = grouped(keys, docs)
-    owner = np.empty_like(docs)
+    owner, several = np.empty_like(docs), np.empty(len(docs), bool)
     owner[order] = np.repeat(docs[order[first]], last - first + 1)
-    several = np.empty(len(keys), bool)
     several[order] = np.repeat(docs[order[first]] < docs[order[last]], last - first + 1)
-    ends = np.cumsum([len(p) for p in parts])
-    masks, owners = np.split(several, ends[:-1]), np.split(owner, ends[:-1])
-    return pa.table([rows["shard"], pa.array([p[m].tobytes() for p, m in zip(parts, masks)], pa.binary()),
-                     pa.array([o[m].tobytes() for o, m in zip(owners, masks)], pa.binary())], names=["shard", "keys", "owners"])
+    before = np.concatenate([[0], np.cumsum(several)])
+    starts, ends = before[starts], before[ends]
+    return pa.table({"part": rows["part"], "keys": pack(keys[several], starts, ends), "found": pack(owner[several], starts, ends)})
 
 
 def marked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A shard's shared keys in ascending order, with the smallest document of each."""
-    none = np.empty(0, np.uint64)
-    keys = np.concatenate([none, *unpacked(rows["keys"], np.uint64)])
-    owners = np.concatenate([none.astype(np.int64), *unpacked(rows["owners"], np.int64)])
+    keys, owners = unpack(rows["keys"], np.uint64)[0], unpack(rows["found"], np.int64)[0]
     order = np.argsort(keys, kind="stable")
     return keys[order], owners[order]
 
@@ -159,7 +145,7 @@ def drop_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, bucket_bytes:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards, buckets = size // shard_bytes + 1, size // bucket_bytes + 1
-    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"), "doc_id",
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "doc_id",
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
 
     def anchor_keys(rows: pa.Table) -> pa.Table:
@@ -178,10 +164,10 @@ def drop_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES, bucket_bytes:
 
     by_shard = texts.groupBy("shard")
     anchors = by_shard.applyInArrow(anchor_keys, KEYS).groupBy("bucket").applyInArrow(shared, MARKS)
-    windows = (by_shard.cogroup(anchors.groupBy("shard")).applyInArrow(window_keys, KEYS)
+    windows = (by_shard.cogroup(anchors.groupBy("part")).applyInArrow(window_keys, KEYS)
                        .groupBy("bucket").applyInArrow(shared, MARKS))
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("n_words long, n_removed long, text string")])
-    return by_shard.cogroup(windows.groupBy("shard")).applyInArrow(without_repeats, schema)
+    return by_shard.cogroup(windows.groupBy("part")).applyInArrow(without_repeats, schema)
 
 
 def run_drop_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def random_text(rng: random.Random) -> list[str]:
     return words
 
 
-def test_runs_of_random_texts():
+@pytest.mark.parametrize("looks", [500, 2_000_000])
+def test_runs_of_random_texts(monkeypatch, looks):
+    monkeypatch.setattr(pr, "LOOKS", looks)
     rng = random.Random(5)
     texts = [random_text(rng) for _ in range(3000)] + [["a"] * 500, ["a", "b"] * 300, []]
     bounds = np.cumsum([0, *map(len, texts)])
@@ -64,9 +66,7 @@ def test_common_lengths():
     assert pr.CommonLengths(items)(a, b).tolist() == wanted
 
 
-@pytest.mark.parametrize("looks", [50, 2_000_000])
-def test_collapsed_texts(spark, odd_dir, monkeypatch, looks):
-    monkeypatch.setattr(pr, "LOOKS", looks)
+def test_collapsed_texts(spark, odd_dir):
     rng = random.Random(9)
     odd = [(-1, None), (-1, ""), (None, " \t\n"), (-2, "na " * 40), (-2, "na " * 40), (-3, "x\x1cy z " * 5 + "É é É é É é É é"),
            *((-10 - i, " \n".join(random_text(rng))) for i in range(60))]
