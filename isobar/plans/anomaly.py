@@ -27,6 +27,7 @@ from isobar.functions.calendar import month_col, year_col
 from isobar.functions.text import trim_space
 from isobar.operators.filters import filter_years
 from isobar.operators.joins import checked_broadcast, region_members, restrict_to_region
+from isobar.sources.sinks import reported
 from isobar.sources.tables import WeatherTables
 
 REGION = "Lundmark"
@@ -186,14 +187,14 @@ def regional_warming_trend(temps: DataFrame, region_stations: DataFrame) -> Data
                   .where("n_months > 1"))
 
 
-def run_regional_anomaly_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_regional_anomaly_pooled(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
-    return regional_anomaly_pooled(t.temperature, t.region_stations)
+    return reported(regional_anomaly_pooled(t.temperature, t.region_stations), "regional_anomaly_pooled", folder)
 
 
-def run_regional_anomaly_station_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_regional_anomaly_station_weighted(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
-    return regional_anomaly_station_weighted(t.temperature, t.region_stations)
+    return reported(regional_anomaly_station_weighted(t.temperature, t.region_stations), "regional_anomaly_station_weighted", folder)
 
 
 def run_regional_baseline_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:

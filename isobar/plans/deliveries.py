@@ -6,7 +6,7 @@ wins (file names sort in delivery order). Every existing row with a
 delivered key is replaced by exactly that one row; other rows stay as they
 are, repeats and nulls included. Applying files one by one in path order
 and applying them all at once give the same table, which is what lets the
-resumable loader commit several files per Spark job.
+resumable loader apply all waiting files in one Spark job.
 
 Resumable loading (``ReadingsTable``). The table is kept merge-on-read:
 
@@ -15,23 +15,23 @@ Resumable loading (``ReadingsTable``). The table is kept merge-on-read:
 * ``quarantine/batch=<id>/`` invalid lines of the same group;
 * ``_commits/``     one record per applied file and its batch.
 
-A group's rows and quarantine are written first (overwriting any leftover
-of an interrupted attempt), then its commit records are appended. Readers
-only see committed batches, so a file is applied all or nothing; on restart
-files with a commit record are skipped, so none is lost or applied twice.
+A group's rows and quarantine are written first, then its commit records are
+appended. Readers only see committed batches, so a file is applied all or
+nothing, and what an interrupted attempt left is never read; on restart files
+with a commit record are skipped, so none is lost or applied twice.
 Applying a file costs work proportional to the file, not to the table;
 ``compact`` folds the committed batches into a new base snapshot.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from isobar.operators.joins import BROADCAST_MAX_ROWS
+from isobar.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
 from isobar.schemas import READING_SCHEMAS
 from isobar.session import new_work_dir
 from isobar.sources.deliveries import delivery_kind, invalid_lines, valid_readings
@@ -88,18 +88,19 @@ def merge_deliveries(readings: DataFrame, lines: DataFrame, kind: str) -> DataFr
     return upsert_readings(readings, load_deliveries(lines, kind), kind, _bounded(lines))
 
 
-def write_load(lines: DataFrame, kind: str, readings_path: str, quarantine_path: str) -> None:
-    """Load job: quarantine the invalid lines of ``kind`` and append valid rows
-    to the Parquet readings table at ``readings_path``."""
-    of_kind = lines.where(delivery_kind() == kind)
-    quarantine_delivery_lines(of_kind).write.mode("append").parquet(quarantine_path)
-    (load_deliveries(of_kind, kind).drop("file", "line_number")
-        .write.mode("append").parquet(readings_path))
+def write_load(lines: DataFrame, kind: str, folder: str) -> DataFrame:
+    """Append the valid lines of ``kind`` to the table ``folder/readings``, and the
+    invalid ones with their reasons to ``folder/quarantine``.
 
-
-def _batch_id(files: Sequence[str]) -> str:
-    digest = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
-    return digest[:16]
+    Returns the rows of this load as they were appended.
+    """
+    spark, load = lines.sparkSession, uuid.uuid4().hex
+    valid = load_deliveries(lines, kind)
+    invalid = quarantine_delivery_lines(lines.where(delivery_kind() == kind))
+    for rows, name in ((invalid, "quarantine"), (valid, "readings")):
+        rows.withColumn("load", F.lit(load)).write.partitionBy("load").mode("append").parquet(f"{folder}/{name}")
+    schema = T.StructType([*valid.schema, T.StructField("load", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{folder}/readings").where(F.col("load") == load).drop("load")
 
 
 class ReadingsTable:
@@ -154,34 +155,31 @@ class ReadingsTable:
         return self.spark.read.schema(schema).parquet(*[self._p(f"{part}/batch={b}") for b in live])
 
     # Writing.
-    def pending_files(self, lines: DataFrame) -> list[str]:
-        """Files of this table's kind not yet applied, in path order."""
+    def pending_files(self, lines: DataFrame) -> DataFrame:
+        """``file`` of this table's kind not yet applied."""
         files = lines.where(delivery_kind() == self.kind).select("file").distinct()
-        todo = files.join(self.commits().select("file"), "file", "left_anti")
-        return sorted(r["file"] for r in todo.collect())
+        return files.join(self.commits().select("file"), "file", "left_anti")
 
-    def apply(self, lines: DataFrame, files_per_commit: int = 64,
-              max_commits: int | None = None) -> int:
-        """Apply pending files in path order, ``files_per_commit`` per commit.
+    def apply(self, lines: DataFrame, max_files: int | None = None) -> int:
+        """Apply all pending files together, and return their number.
 
-        Returns the number of files applied. ``max_commits`` stops early, as a
-        stopped run would; calling ``apply`` again resumes.
+        ``max_files`` applies only the first so many in path order; calling
+        ``apply`` again goes on with the others.
         """
+        batch = uuid.uuid4().hex
         pending = self.pending_files(lines)
-        applied = 0
-        for n, start in enumerate(range(0, len(pending), files_per_commit)):
-            if max_commits is not None and n >= max_commits:
-                break
-            group = pending[start:start + files_per_commit]
-            batch = _batch_id(group)
-            chunk = lines.where(F.col("file").isin(group))
-            (load_deliveries(chunk, self.kind).select("file", "line_number", *self.schema.fieldNames())
-                .write.mode("overwrite").parquet(self._p(f"batches/batch={batch}")))
-            (quarantine_delivery_lines(chunk)
-                .write.mode("overwrite").parquet(self._p(f"quarantine/batch={batch}")))
-            record = self.spark.createDataFrame([(f, batch) for f in group], "file string, batch string")
-            record.coalesce(1).write.mode("append").json(self._p("_commits"))
-            applied += len(group)
+        if max_files is not None:
+            pending = pending.orderBy("file").limit(max_files)
+        # written down first, as more files may arrive while these are applied
+        pending.write.parquet(self._p(f"pending/batch={batch}"))
+        files = self.spark.read.schema("file string").parquet(self._p(f"pending/batch={batch}"))
+        applied = files.count()
+        if applied:
+            some = lines.join(checked_broadcast(files), "file", "left_semi")
+            (load_deliveries(some, self.kind).select("file", "line_number", *self.schema.fieldNames())
+                .write.parquet(self._p(f"batches/batch={batch}")))
+            quarantine_delivery_lines(some).write.parquet(self._p(f"quarantine/batch={batch}"))
+            files.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").json(self._p("_commits"))
         return applied
 
     # Reading.
@@ -222,7 +220,7 @@ class ReadingsTable:
         snapshot = self._with_origin()
         if files:
             snapshot = snapshot.repartition(files)
-        snapshot.write.mode("overwrite").parquet(out)
+        snapshot.write.parquet(out)
         record = self.spark.createDataFrame([(version, out, folded)],
                                             "version int, path string, folded array<string>")
         record.coalesce(1).write.mode("append").json(self._p("_base"))
@@ -230,7 +228,7 @@ class ReadingsTable:
 
 
 def resume_delivery_load(spark: SparkSession, readings_path: str, lines: DataFrame, root: str,
-                         kind: str = "temperature", files_per_commit: int = 64) -> DataFrame:
+                         kind: str = "temperature") -> DataFrame:
     """Apply every pending delivered file of ``kind`` to the table at ``root``
     (created over ``readings_path`` when new) and return the resulting table."""
     try:
@@ -238,39 +236,41 @@ def resume_delivery_load(spark: SparkSession, readings_path: str, lines: DataFra
         table._base()
     except RuntimeError:
         table = ReadingsTable.create(spark, root, readings_path, kind)
-    table.apply(lines, files_per_commit)
+    table.apply(lines)
     return table.read()
 
 
-def run_load_temperature_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_deliveries(WeatherTables(spark, tables_dir).delivery_lines, "temperature")
+def run_load_temperature_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return write_load(WeatherTables(spark, tables_dir).delivery_lines, "temperature", folder or new_work_dir(spark, "load"))
 
 
-def run_load_precipitation_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_deliveries(WeatherTables(spark, tables_dir).delivery_lines, "precipitation")
+def run_load_precipitation_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return write_load(WeatherTables(spark, tables_dir).delivery_lines, "precipitation", folder or new_work_dir(spark, "load"))
 
 
 def run_quarantine_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_delivery_lines(WeatherTables(spark, tables_dir).delivery_lines)
 
 
-def run_merge_temperature_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = WeatherTables(spark, tables_dir)
-    return merge_deliveries(t.temperature, t.delivery_lines, "temperature")
+def _apply_to_table(spark: SparkSession, tables_dir: str, kind: str, folder: str | None) -> DataFrame:
+    """Apply the deliveries of ``kind`` to the table in ``folder``, which starts from the given readings."""
+    return resume_delivery_load(spark, table_path(tables_dir, f"{kind}_readings"), WeatherTables(spark, tables_dir).delivery_lines,
+                                folder or new_work_dir(spark, "readings-table"), kind)
+
+
+def run_merge_temperature_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The table as merged in place; invalid lines go to its quarantine."""
+    return _apply_to_table(spark, tables_dir, "temperature", folder)
 
 
-def run_merge_precipitation_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = WeatherTables(spark, tables_dir)
-    return merge_deliveries(t.precipitation, t.delivery_lines, "precipitation")
+def run_merge_precipitation_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The table as merged in place; invalid lines go to its quarantine."""
+    return _apply_to_table(spark, tables_dir, "precipitation", folder)
 
 
-def run_resume_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resumable load of the temperature deliveries into a fresh table under
-    the session's checkpoint folder, based on the given readings."""
-    t = WeatherTables(spark, tables_dir)
-    root = new_work_dir(spark, "resume-load")
-    return resume_delivery_load(spark, table_path(tables_dir, "temperature_readings"),
-                                t.delivery_lines, root)
+def run_resume_delivery_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Started again with the same ``folder``, it goes on where it stopped."""
+    return _apply_to_table(spark, tables_dir, "temperature", folder)
 
 
 # Reference SQL (DuckDB, over views named after the tables).

@@ -16,6 +16,8 @@ from isobar.functions.calendar import year_col
 from isobar.operators.filters import filter_years
 from isobar.operators.joins import rows_at_extreme
 from isobar.operators.ranking import top_and_bottom
+from isobar.session import new_work_dir
+from isobar.sources.sinks import reported
 from isobar.sources.tables import WeatherTables
 
 YEARS = (1950, 2014)
@@ -114,20 +116,28 @@ def temperature_top_and_bottom(temps: DataFrame, k: int = 10) -> DataFrame:
 
 # Entry points over a folder of tables.
 
-def run_yearly_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_max_temperature(WeatherTables(spark, tables_dir).temperature)
+def run_yearly_max_temperature(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Written as text twice, the second time with the hottest year first."""
+    folder = folder or new_work_dir(spark, "yearly-max")
+    found = reported(yearly_max_temperature(WeatherTables(spark, tables_dir).temperature), "yearly_max", folder)
+    reported(found, "yearly_max_sorted", folder, ["temperature", "year"], [True, False])
+    return found
 
 
-def run_yearly_min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_min_temperature(WeatherTables(spark, tables_dir).temperature)
+def run_yearly_min_temperature(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Written as text twice, the second time with the coldest year first."""
+    folder = folder or new_work_dir(spark, "yearly-min")
+    found = reported(yearly_min_temperature(WeatherTables(spark, tables_dir).temperature), "yearly_min", folder)
+    reported(found, "yearly_min_sorted", folder, ["temperature", "year"], [False, False])
+    return found
 
 
-def run_yearly_max_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_max_stations(WeatherTables(spark, tables_dir).temperature)
+def run_yearly_max_stations(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return reported(yearly_max_stations(WeatherTables(spark, tables_dir).temperature), "yearly_max_stations", folder)
 
 
-def run_yearly_min_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_min_stations(WeatherTables(spark, tables_dir).temperature)
+def run_yearly_min_stations(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return reported(yearly_min_stations(WeatherTables(spark, tables_dir).temperature), "yearly_min_stations", folder)
 
 
 def run_yearly_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar.functions.calendar import month_col, year_col
 from isobar.operators.filters import filter_above, filter_years
+from isobar.sources.sinks import reported
 from isobar.sources.tables import WeatherTables
 
 YEARS = (1950, 2014)
@@ -74,20 +75,23 @@ def station_coverage(temps: DataFrame) -> DataFrame:
                      F.max("date").alias("last_date")))
 
 
-def run_monthly_readings_above(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_readings_above(WeatherTables(spark, tables_dir).temperature)
+def run_monthly_readings_above(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    found = monthly_readings_above(WeatherTables(spark, tables_dir).temperature)
+    return reported(found, "monthly_readings_above", folder, ["n_readings", "year", "month"], [True, False, False])
 
 
-def run_monthly_stations_above(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_stations_above(WeatherTables(spark, tables_dir).temperature)
+def run_monthly_stations_above(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return reported(monthly_stations_above(WeatherTables(spark, tables_dir).temperature), "monthly_stations_above", folder)
 
 
 def run_warm_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warm_station_months(WeatherTables(spark, tables_dir).temperature)
 
 
-def run_station_monthly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_monthly_mean(WeatherTables(spark, tables_dir).temperature)
+def run_station_monthly_mean(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    found = station_monthly_mean(WeatherTables(spark, tables_dir).temperature)
+    order = ["mean_temperature", "year", "month", "station"]
+    return reported(found, "station_monthly_mean", folder, order, [True, False, False, False])
 
 
 def run_station_monthly_mean_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:

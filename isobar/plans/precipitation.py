@@ -16,6 +16,7 @@ from isobar.operators.aggregates import period_totals
 from isobar.operators.filters import filter_band, filter_years
 from isobar.operators.joins import checked_broadcast, region_members, restrict_to_region, rows_at_extreme
 from isobar.operators.sql import sql_over_views
+from isobar.sources.sinks import reported
 from isobar.sources.tables import WeatherTables
 
 REGION = "Lundmark"
@@ -159,9 +160,9 @@ def run_heavy_precipitation_days(spark: SparkSession, tables_dir: str) -> DataFr
     return heavy_precipitation_days(WeatherTables(spark, tables_dir).precipitation)
 
 
-def run_stations_in_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stations_in_bands(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
-    return stations_in_bands(t.temperature, t.precipitation)
+    return reported(stations_in_bands(t.temperature, t.precipitation), "stations_in_bands", folder)
 
 
 def run_stations_in_bands_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,9 +170,10 @@ def run_stations_in_bands_sql(spark: SparkSession, tables_dir: str) -> DataFrame
     return stations_in_bands_sql(spark, t.temperature, t.precipitation)
 
 
-def run_regional_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_regional_monthly_precipitation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     t = WeatherTables(spark, tables_dir)
-    return regional_monthly_precipitation(t.precipitation, t.region_stations)
+    found = regional_monthly_precipitation(t.precipitation, t.region_stations)
+    return reported(found, "regional_monthly_precipitation", folder, ["year", "month"])
 
 
 def run_all_regions_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:

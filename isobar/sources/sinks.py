@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from isobar.session import new_work_dir
+
 
 def write_results(df: DataFrame, path: str, order_by: Sequence[str] | None = None,
-                  descending: bool | Sequence[bool] = False, mode: str = "overwrite") -> None:
+                  descending: bool | Sequence[bool] = False, mode: str = "error") -> None:
     """Write a result as a folder of ``;``-delimited text part files, no header.
 
     With ``order_by`` the rows are globally sorted (range partitioned), so
@@ -41,6 +43,18 @@ def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
                  .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
+def reported(result: DataFrame, name: str, folder: str | None = None, order_by: Sequence[str] | None = None,
+             descending: bool | Sequence[bool] = False) -> DataFrame:
+    """``result`` written as text to ``folder/<name>``, and read back from there.
+
+    Without ``folder`` it goes to a new one in the session's shared folder.
+    """
+    spark = result.sparkSession
+    path = f"{folder or new_work_dir(spark, 'report')}/{name}"
+    write_results(result, path, order_by, descending)
+    return read_results(spark, path, result.schema)
+
+
 def compact_parts(df: DataFrame, dst: str, files: int = 1, order_by: Sequence[str] | None = None,
                   fmt: str = "parquet") -> None:
     """Rewrite ``df`` into at most ``files`` files at ``dst``.
@@ -54,4 +68,4 @@ def compact_parts(df: DataFrame, dst: str, files: int = 1, order_by: Sequence[st
         out = df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
     else:
         out = df.repartition(files)
-    out.write.mode("overwrite").format(fmt).save(dst)
+    out.write.format(fmt).save(dst)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar import schemas
+from isobar.sources.deliveries import DATE_PATTERN, TIME_PATTERN, VALUE_PATTERN
 
 TABLE_SCHEMAS = {
     "temperature_readings": schemas.TEMPERATURE,
@@ -33,6 +34,13 @@ TABLE_SCHEMAS = {
 }
 
 
+# How values must be written in text, by column name or else by type.
+PATTERNS = {
+    "time": TIME_PATTERN, "date": DATE_PATTERN, "double": VALUE_PATTERN,
+    "timestamp_ntz": DATE_PATTERN.replace(r"\z", r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"),
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``tables_dir`` (``<name>.parquet``, else ``<name>``)."""
     base = tables_dir.rstrip("/")
@@ -67,7 +75,8 @@ def _read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     columns, wrong = [], F.size("raw") != len(schema)
     for i, field in enumerate(schema):
         text = F.get("raw", F.lit(i))
-        value = F.when(text != "", text.try_cast(field.dataType))
+        written = PATTERNS.get(field.name, PATTERNS.get(field.dataType.typeName()))
+        value = F.when(text.rlike(written) if written else text != "", text.try_cast(field.dataType))
         columns.append(value.alias(field.name))
         wrong = wrong | F.coalesce((text != "") & value.isNull(), F.lit(False))
     stop = F.raise_error(F.concat(F.lit("malformed line: "), F.col("value"))).cast("boolean")

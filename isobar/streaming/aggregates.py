@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isobar import schemas
 from isobar.functions.calendar import in_years, month_col, year_col
 from isobar.operators.aggregates import EXACT_TYPE
-from isobar.operators.joins import region_members
+from isobar.operators.joins import checked_broadcast, region_members, rows_at_extreme
 from isobar.session import new_work_dir
 from isobar.sources.tables import WeatherTables, table_path
 from isobar.streaming.common import latest_per_key, read_stream, run_to_end, start_changelog
@@ -123,6 +123,34 @@ class HeatAlerts(RunningAggregate):
         return day.where(F.col("n_above") > 0)
 
 
+class YearlyRecordStations(RunningAggregate):
+    """Every station that shares its year's highest or lowest temperature.
+
+    State holds each station's extremes of each year, so a year's readings are
+    reduced before they meet and a reading counts however late it comes. Which
+    stations hold the records is settled when the result is read.
+    """
+
+    keys = ["year", "station"]
+
+    def __init__(self, spark, work_dir, years=(1950, 2014)):
+        super().__init__(spark, work_dir)
+        self.years = years
+
+    def state_schema(self) -> T.StructType:
+        return T.StructType.fromDDL("year int, station string, max double, min double")
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        return (stream.where(in_years(*self.years) & F.col("temperature").isNotNull())
+                      .groupBy(year_col().alias("year"), "station")
+                      .agg(F.max("temperature").alias("max"), F.min("temperature").alias("min")))
+
+    def finish(self, latest: DataFrame) -> DataFrame:
+        held = [rows_at_extreme(latest.select(F.lit(kind).alias("extreme"), "year", "station", F.col(kind).alias("temperature")),
+                                ["year"], "temperature", kind, bounded_groups=True) for kind in ("max", "min")]
+        return held[0].unionByName(held[1])
+
+
 class RegionalMonthlyPrecipitation(RunningAggregate):
     """Running mean of the region's station monthly totals.
 
@@ -149,7 +177,7 @@ class RegionalMonthlyPrecipitation(RunningAggregate):
 
     def updates(self, stream: DataFrame) -> DataFrame:
         rows = (stream.where(in_years(*self.years) & F.col("precipitation").isNotNull())
-                      .join(F.broadcast(self.members), "station", "left_semi"))
+                      .join(checked_broadcast(self.members), "station", "left_semi"))
         return (rows.groupBy("station", year_col().alias("year"), month_col().alias("month"))
                     .agg(F.sum(F.col("precipitation").cast(EXACT_TYPE)).cast("double").alias("total")))
 
@@ -162,33 +190,40 @@ def _run(job: RunningAggregate, stream: DataFrame) -> DataFrame:
     return job.result()
 
 
-def run_stream_station_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_station_daily_extremes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     stream = read_stream(spark, table_path(tables_dir, "temperature_readings"), schemas.TEMPERATURE)
-    return _run(StationDailyExtremes(spark, new_work_dir(spark, "stream-daily-extremes")), stream)
+    return _run(StationDailyExtremes(spark, folder or new_work_dir(spark, "stream-daily-extremes")), stream)
 
 
-def run_stream_monthly_readings_above(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_monthly_readings_above(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     stream = read_stream(spark, table_path(tables_dir, "temperature_readings"), schemas.TEMPERATURE)
-    return _run(MonthlyReadingsAbove(spark, new_work_dir(spark, "stream-monthly-above")), stream)
+    return _run(MonthlyReadingsAbove(spark, folder or new_work_dir(spark, "stream-monthly-above")), stream)
 
 
-def run_stream_daily_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_daily_precipitation_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     stream = read_stream(spark, table_path(tables_dir, "precipitation_readings"), schemas.PRECIPITATION)
-    return _run(DailyPrecipitationTotals(spark, new_work_dir(spark, "stream-daily-precip")), stream)
+    return _run(DailyPrecipitationTotals(spark, folder or new_work_dir(spark, "stream-daily-precip")), stream)
+
+
+def run_stream_yearly_record_stations(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    stream = read_stream(spark, table_path(tables_dir, "temperature_readings"), schemas.TEMPERATURE)
+    return _run(YearlyRecordStations(spark, folder or new_work_dir(spark, "stream-yearly-records")), stream)
 
 
-def run_stream_heat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_heat_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     stream = read_stream(spark, table_path(tables_dir, "temperature_readings"), schemas.TEMPERATURE)
-    return _run(HeatAlerts(spark, new_work_dir(spark, "stream-heat-alerts")), stream)
+    return _run(HeatAlerts(spark, folder or new_work_dir(spark, "stream-heat-alerts")), stream)
 
 
-def run_stream_regional_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_regional_monthly_precipitation(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     stream = read_stream(spark, table_path(tables_dir, "precipitation_readings"), schemas.PRECIPITATION)
     regions = WeatherTables(spark, tables_dir).region_stations
-    job = RegionalMonthlyPrecipitation(spark, new_work_dir(spark, "stream-regional-precip"), regions)
+    job = RegionalMonthlyPrecipitation(spark, folder or new_work_dir(spark, "stream-regional-precip"), regions)
     return _run(job, stream)
 
 
+# Started again with the same ``folder``, each of the jobs above goes on where it stopped.
+
 # Reference SQL (DuckDB, over views named after the tables): the answers the
 # running aggregates reach once the whole table has streamed.
 
@@ -204,3 +239,12 @@ SELECT station, date, max(temperature) AS max_temperature,
 FROM temperature_readings WHERE temperature IS NOT NULL GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE temperature > 30.0) > 0
 """
+
+STREAM_YEARLY_RECORD_STATIONS_SQL = """
+WITH r AS (SELECT CAST(year(date) AS INTEGER) AS year, station, temperature FROM temperature_readings
+           WHERE temperature IS NOT NULL AND date BETWEEN DATE '1950-01-01' AND DATE '2014-12-31'),
+e AS (SELECT year, max(temperature) AS high, min(temperature) AS low FROM r GROUP BY year)
+SELECT DISTINCT 'max' AS extreme, year, station, temperature FROM r JOIN e USING (year) WHERE temperature = high
+UNION ALL
+SELECT DISTINCT 'min' AS extreme, year, station, temperature FROM r JOIN e USING (year) WHERE temperature = low
+"""

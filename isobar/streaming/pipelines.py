@@ -86,15 +86,15 @@ class DeliveryLoader:
         return self.spark.read.schema(schema).parquet(self.quarantine_path).drop("batch_id")
 
 
-def run_stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = DedupeReadings(spark, new_work_dir(spark, "stream-dedupe"))
+def run_stream_dedupe_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    job = DedupeReadings(spark, folder or new_work_dir(spark, "stream-dedupe"))
     stream = read_stream(spark, table_path(tables_dir, "temperature_readings"), schemas.TEMPERATURE)
     run_to_end(job.start(stream))
     return job.result()
 
 
-def run_stream_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    job = DeliveryLoader(spark, new_work_dir(spark, "stream-deliveries"))
+def run_stream_load_deliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    job = DeliveryLoader(spark, folder or new_work_dir(spark, "stream-deliveries"))
     stream = read_stream(spark, table_path(tables_dir, "delivery_lines"), schemas.DELIVERY_LINES)
     run_to_end(job.start(stream))
     return job.result()

@@ -130,11 +130,11 @@ def test_resume_after_stops_equals_merge(spark, small_dir):
     table = deliveries.ReadingsTable.create(spark, root, base)
     lines = t.delivery_lines
     n_files = lines.where(F.col("file").startswith("incoming/temperature/")).select("file").distinct().count()
-    assert table.apply(lines, files_per_commit=40, max_commits=2) == 80
+    assert table.apply(lines, max_files=80) == 80
     # a second process picks up where the first stopped
     again = deliveries.ReadingsTable(spark, root)
-    assert again.apply(lines, files_per_commit=40, max_commits=1) == 40
-    assert again.apply(lines, files_per_commit=100) == n_files - 120
+    assert again.apply(lines, max_files=40) == 40
+    assert again.apply(lines) == n_files - 120
     assert again.apply(lines) == 0
     assert again.commits().count() == n_files
     want = deliveries.merge_deliveries(t.temperature, lines, "temperature")
@@ -149,18 +149,39 @@ def test_resume_after_stops_equals_merge(spark, small_dir):
 
 def test_interrupted_commit_is_redone_not_doubled(spark, tiny_dir):
     """Data written for a group whose commit record never landed is ignored
-    and rewritten on the next run."""
+    and its files are applied on the next run."""
     t = WeatherTables(spark, tiny_dir)
     root = tempfile.mkdtemp(prefix="isobar-resume-")
     table = deliveries.ReadingsTable.create(spark, root, table_path(tiny_dir, "temperature_readings"))
     lines = t.delivery_lines
-    pending = table.pending_files(lines)
-    group = pending[:10]
-    batch = deliveries._batch_id(group)
-    chunk = lines.where(F.col("file").isin(group))
+    chunk = lines.join(table.pending_files(lines).orderBy("file").limit(10), "file", "left_semi")
     (deliveries.load_deliveries(chunk, "temperature")
-        .write.mode("overwrite").parquet(f"{root}/batches/batch={batch}"))
+        .write.parquet(f"{root}/batches/batch=interrupted"))
     assert table.read().count() == t.temperature.count()
-    table.apply(lines, files_per_commit=10)
+    table.apply(lines, max_files=10)
+    table.apply(lines)
     want = deliveries.merge_deliveries(t.temperature, lines, "temperature")
     assert_same_rows(spark_rows(table.read())[1], spark_rows(want)[1])
+
+
+@pytest.mark.parametrize("kind", ["temperature", "precipitation"])
+def test_load_appends_and_quarantines(spark, odd_dir, tmp_path, kind):
+    run = getattr(deliveries, f"run_load_{kind}_deliveries")
+    first, second = run(spark, odd_dir, str(tmp_path)), run(spark, odd_dir, str(tmp_path))
+    lines = WeatherTables(spark, odd_dir).delivery_lines
+    want = spark_rows(deliveries.load_deliveries(lines, kind))[1]
+    assert_same_rows(spark_rows(first)[1], want)
+    assert_same_rows(spark_rows(second)[1], want)
+    assert spark.read.parquet(f"{tmp_path}/readings").count() == 2 * len(want)
+    of_kind = lines.where(F.split("file", "/")[1] == kind)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").drop("load").distinct()
+    assert_same_rows(spark_rows(quarantine)[1], spark_rows(deliveries.quarantine_delivery_lines(of_kind))[1])
+    assert quarantine.count() + len(want) == of_kind.count()
+
+
+def test_merge_runs_again_on_the_same_table(spark, odd_dir, tmp_path):
+    first = spark_rows(deliveries.run_merge_temperature_deliveries(spark, odd_dir, str(tmp_path)))[1]
+    assert_same_rows(spark_rows(deliveries.run_resume_delivery_load(spark, odd_dir, str(tmp_path)))[1], first)
+    lines = WeatherTables(spark, odd_dir).delivery_lines.where(F.split("file", "/")[1] == "temperature")
+    table = deliveries.ReadingsTable(spark, str(tmp_path))
+    assert_same_rows(spark_rows(table.quarantine())[1], spark_rows(deliveries.quarantine_delivery_lines(lines))[1])

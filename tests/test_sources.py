@@ -69,6 +69,13 @@ def test_file_without_a_folder_is_of_unknown_kind(spark):
     assert [r.reason for r in invalid_lines(lines).collect()] == ["unknown file kind"]
 
 
+@pytest.mark.parametrize("line", ["100001;2014;06:00:00;1.5;G", "100001;2014-01-02;06:00:00;12.5f;G", "100001;2014-01-02;06:00:00; 1e2 ;G",
+                                  "100001;2014-01-02;06:00:00;NaN;G", "100001;2014-01-02;noon;1.5;G", "100001;2014-02-30;06:00:00;1.5;G"])
+def test_value_written_otherwise_fails(spark, line):
+    with pytest.raises(Exception, match="malformed line"):
+        read_temperature(spark, _write(f"100001;2014-01-02;06:00:00;;\n{line}\n")).collect()
+
+
 def test_station_catalogue_text(spark):
     path = _write("187430;norra udden;1.5;63.5;;1987-02-28 00:00:00;;12.0\n")
     row = read_stations(spark, path).collect()[0]

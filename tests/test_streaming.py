@@ -3,6 +3,7 @@ double counting when new files arrive after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from isobar import schemas
 from isobar.plans import deliveries, extremes, monthly, precipitation
 from isobar.sources.tables import WeatherTables
 from isobar.streaming import aggregates, pipelines
-from isobar.streaming.aggregates import StationDailyExtremes
+from isobar.streaming.aggregates import StationDailyExtremes, YearlyRecordStations
 from isobar.streaming.common import read_stream, run_to_end
 from tests.compare import assert_same_rows, spark_rows
 
@@ -93,3 +94,18 @@ def test_stream_resumes_without_double_counting(spark, tiny_dir):
     run_to_end(job2.start(read_stream(spark, source, schemas.TEMPERATURE, max_files_per_trigger=1)))
     want = extremes.station_daily_temperature(temps).drop("mean_temperature")
     assert_same_rows(rows(job2.result()), rows(want))
+
+
+def test_record_stations_survive_a_restart(spark, tmp_path):
+    """Ties, an overtaken station and a late reading, with a stop before each file."""
+    day = dt.date(1999, 7, 1)
+    files = [[("1", day, 30.0), ("2", day, 30.0), ("3", day, -5.0)], [("4", day, 31.0), ("3", dt.date(2014, 1, 1), 0.0)],
+             [("5", day, 31.0), ("4", day, 31.0), ("1", day, None), ("6", day, -5.0), ("7", dt.date(1949, 1, 1), 99.0)]]
+    for file in files:
+        rows_now = [(station, date, "12:00:00", temperature, "G") for station, date, temperature in file]
+        spark.createDataFrame(rows_now, schemas.TEMPERATURE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        job = YearlyRecordStations(spark, f"{tmp_path}/work")
+        run_to_end(job.start(read_stream(spark, f"{tmp_path}/source", schemas.TEMPERATURE, max_files_per_trigger=1)))
+    assert sorted(map(tuple, job.result().collect())) == [
+        ("max", 1999, "4", 31.0), ("max", 1999, "5", 31.0), ("max", 2014, "3", 0.0),
+        ("min", 1999, "3", -5.0), ("min", 1999, "6", -5.0), ("min", 2014, "3", 0.0)]
