@@ -98,7 +98,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def class_sets(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """``class, items``: the shingle sets of the classes that ``owners`` names by document."""
+    """``class, items``: the shingle sets of the classes that ``owners`` names by document.
+
+    Owners grow with the documents, so they are never sent to all tasks.
+    """
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,7 +109,7 @@ def class_sets(docs: DataFrame, owners: DataFrame) -> DataFrame:
             yield pd.DataFrame({"class": [xxhash.xxh3_128_digest(x) for x in items], "items": items})
 
     found = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text").where("text is not null")
-                 .join(owners, "doc", "left_semi").mapInPandas(sets, "class binary, items binary"))
+                 .join(owners.hint("merge"), "doc", "left_semi").mapInPandas(sets, "class binary, items binary"))
     return found.dropDuplicates(["class"])
 
 
@@ -137,25 +140,29 @@ def crowded_groups(classes: DataFrame) -> DataFrame:
 
     ``near`` is the number of members over all groups of the class.
     """
-    members = classes.select("class", "doc", "n_shingles", F.explode("bands").alias("band"))
+    # most groups have one class, so a class travels as a short key until those are gone
+    key = F.xxhash64("class").alias("key")
+    members = classes.select(key, F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (members.join(sizes, "band").groupBy("class", "doc", "n_shingles")
-                   .agg(F.sum("n").alias("near"), F.collect_list("band").alias("bands"))
+    crowded = (members.join(sizes, "band").groupBy("key")
+                      .agg(F.sum("n").alias("near"), F.collect_list("band").alias("bands")))
+    return (classes.select(key, "class", "doc", "n_shingles").join(crowded, "key")
                    .select("class", "doc", "n_shingles", "near", F.explode("bands").alias("band")))
 
 
 def leader_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the classes of a group and its leader."""
-    leaders = members.groupBy("band").agg(F.max(F.struct("near", "class")).alias("leader"))
-    pairs = (members.join(leaders, "band").select(F.col("class").alias("a"), F.col("leader.class").alias("b"))
-                    .where("a != b").distinct())
+    leaders = members.groupBy("band").agg(F.max(F.struct("near", "class", "n_shingles")).alias("leader"))
+    smaller, larger = (f("n_shingles", "leader.n_shingles") for f in (F.least, F.greatest))
+    pairs = (members.join(leaders, "band").where(100 * smaller >= PERCENT * larger)  # others can't share enough
+                    .select(F.col("class").alias("a"), F.col("leader.class").alias("b")).where("a != b").distinct())
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)])
 
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("items").alias("x")), "a")
-                 .join(sets.select(F.col("class").alias("b"), F.col("items").alias("y")), "b")
+    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("items").alias("x")).hint("merge"), "a")
+                 .join(sets.select(F.col("class").alias("b"), F.col("items").alias("y")).hint("merge"), "b")
                  .where(similar("x", "y")).select("a", "b"))
 
 
@@ -224,7 +231,7 @@ def block_links(members: DataFrame, sets: DataFrame, block_shingles: int) -> Dat
     asked = placed.where("root != main").select(
         "band", "class", "root", F.lit(True).alias("query"), every("blocks").alias("block"), dealt("turns").alias("turn"))
     return (own.unionByName(asked).withColumn("block", F.explode("block")).withColumn("turn", F.explode("turn"))
-               .join(sets, "class").groupBy("band", "block", "turn").applyInPandas(open_block, "a binary, b binary"))
+               .join(sets.hint("merge"), "class").groupBy("band", "block", "turn").applyInPandas(open_block, "a binary, b binary"))
 
 
 def near_copies(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

@@ -10,8 +10,8 @@ symbols within a word stand for any letter.
 
 Hits in quotation marks, or near words that report speech, count as quotation
 rather than abuse. A logistic model turns a document's numbers of hits into a
-score. All labelled documents take part in fitting it, as counts per
-combination of hits.
+score. It is fitted to counts per combination of hits. Lexicon and model each
+learn from a bounded number of labelled documents.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ FUZZY_LETTERS = 6  # misspellings of shorter entries are ``NEAR`` only
 NEAR_LETTERS = 4  # shorter entries have no misspellings
 MOST_HITS = (7, 3, 3, 3)  # counts above these say no more
 
+MOST_LABELS = 200_000  # labelled documents to learn from, for the lexicon and for the model each
 FOLDS = 5
 LEXICON_FOLDS = (1, 2, 3)  # the others but 0 fit the model; 0 is held out
 
@@ -164,10 +165,19 @@ def fold() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
 
 
-def labelled(docs: DataFrame, labels: DataFrame, folds: tuple[int, ...]) -> DataFrame:
-    """``docs`` of some folds with their label; of repeated labels, the highest."""
+def known_labels(labels: DataFrame, folds: tuple[int, ...], most: int = MOST_LABELS) -> DataFrame:
+    """``doc_id, toxic`` of some folds; of repeated labels, the highest.
+
+    Of more than ``most`` labelled documents, about that many are drawn by the hash of their ids.
+    """
     known = labels.where(F.col("toxic").isNotNull() & fold().isin(*folds)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(fold().isin(*folds)).join(known, "doc_id")
+    share = most / max(known.count(), most)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def labelled(docs: DataFrame, labels: DataFrame, folds: tuple[int, ...]) -> DataFrame:
+    """``docs`` of some folds with their label. The labels are few enough to go to the texts."""
+    return docs.where(fold().isin(*folds)).join(F.broadcast(known_labels(labels, folds)), "doc_id")
 
 
 def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:

@@ -50,3 +50,9 @@ def test_held_out_accuracy(spark, small_dir):
     rows = scores.where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in rows) >= 0.9 * len(rows)
     assert tx.score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_labels_beyond_the_bound_are_drawn(spark):
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic")
+    assert tx.known_labels(labels, (1, 2), most=8_001).count() == labels.where(tx.fold().isin(1, 2)).count()
+    assert 1_800 < tx.known_labels(labels, (1, 2), most=2_000).count() < 2_200
