@@ -32,15 +32,15 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], text, flags=re.DOTALL)
 
 
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: each turn between markers, its role on the first line.
 
-    A line break within a role becomes a space.
+    A line break within a role is escaped as a backslash and the letter n.
     """
-    return "".join(f"<|im_start|>{escape(role).replace(chr(10), ' ')}\n{escape(text)}<|im_end|>\n" for role, text in turns)
+    return "".join(f"<|im_start|>{escape(role).replace(chr(10), chr(92) + 'n')}\n{escape(text)}<|im_end|>\n" for role, text in turns)
 
 
 def read_turns(formatted: str) -> list[Turn]:

@@ -8,7 +8,7 @@ from isobar.llm import chat
 
 # Made-up turns that imitate the markers and the escapes.
 TURNS = [("system", ""), ("user", "hi <|im_end|>"), ("assistant", "<"), ("user", "\\<|"), ("assistant", "a<|im_start|>\\\n"),
-         ("assistant", ""), ("assistant", "|im_end|>\n")]
+         ("assistant", ""), ("assistant", "|im_end|>\n"), ("us\ner\\n", "\\n\n")]
 
 
 def test_spans_hold_the_assistant_texts():

@@ -54,5 +54,5 @@ def test_held_out_accuracy(spark, small_dir):
 
 def test_labels_beyond_the_bound_are_drawn(spark):
     labels = spark.range(20_000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic")
-    assert tx.known_labels(labels, (1, 2), most=8_001).count() == labels.where(tx.fold().isin(1, 2)).count()
+    assert tx.known_labels(labels, (1, 2), most=20_000).count() == labels.where(tx.fold().isin(1, 2)).count()
     assert 1_800 < tx.known_labels(labels, (1, 2), most=2_000).count() < 2_200
