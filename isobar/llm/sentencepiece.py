@@ -10,14 +10,16 @@ Texts longer than ``chunk_chars`` are cut into chunks of that size, at any
 character. A border's state is the piece that covers the character before it.
 Each chunk gives a transfer matrix, which says from which states on its left
 each state on its right is reached; with weights of 0 and minus infinity the
-matrix is a set of pairs. Matrices combine associatively to the one state per
-border that lies on the path, and then every chunk traces its own part of the
-path, independently of the others.
+matrix is a set of pairs. Products of neighbouring matrices, in any grouping,
+lead to the one state per border that lies on the path, and then every chunk
+traces its own part of the path, independently of the others. Words that no
+border cuts are merged on their own, which gives the same pieces.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,6 +36,7 @@ CHUNK_CHARS = 32_768
 CACHE_KEYS = 120_000  # of each of a worker's caches, and as many older ones
 OUTPUT_ROWS = 500  # sent back at a time, as ids take more room than their text
 KEY_CHARS = 100  # longer keys are not kept
+MERGED_CHARS = 100  # of a text whose pieces are merged, not searched for
 
 SPACE = "▁"  # stands for a space in pieces
 WORD_START = re.compile(r"(?<! ) ")
@@ -106,10 +109,6 @@ class PieceModel:
         self.apart: dict[tuple[str, str], bool] = {}
 
         self.whole = {p for p in self.rank if len(p) == 1 or self.split(p)}
-        # the longest piece that begins with some three characters
-        self.reach: dict[str, int] = {}
-        for p in self.whole:
-            self.reach[p[:3]] = max(len(p), self.reach.get(p[:3], 0))
         self.stretches = Cache(lambda text: b"".join(map(self.pack, self.path(text))))
         self.words = Cache(self.word)
 
@@ -118,19 +117,26 @@ class PieceModel:
         ids = self.packed.get(piece)
         return ids if ids is not None else b"".join(self.byte_id[b].to_bytes(4, "little") for b in piece.encode())
 
+    def merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
+        """The pieces that merging leaves of a short text, and the two that it merged last."""
+        rank, parts, last = self.rank.get, list(text), None
+        ranks = [rank(a + b, np.inf) for a, b in zip(text, text[1:])]
+        while ranks and (low := min(ranks)) != np.inf:
+            i = ranks.index(low)
+            last = parts[i], parts.pop(i + 1)
+            parts[i] = piece = last[0] + last[1]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + piece, np.inf)
+            if i < len(ranks):
+                ranks[i] = rank(piece + parts[i + 1], np.inf)
+        return parts, last
+
     def split(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge makes ``piece``; none if merging never makes it."""
         if piece not in self.halves:
-            parts, last = list(piece), None
-            while len(parts) > 1:
-                ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-                i = ranks.index(min(ranks))
-                if ranks[i] == np.inf:
-                    last = None
-                    break
-                last = parts[i], parts[i + 1]
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            self.halves[piece] = last
+            parts, last = self.merged(piece)
+            self.halves[piece] = last if len(parts) == 1 else None
         return self.halves[piece]
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -186,31 +192,11 @@ class PieceModel:
     def path(self, text: str) -> list[str]:
         """The pieces of a text by itself.
 
-        Follows the longest piece first and steps back from dead ends. Only one
-        path leads to a position, so none is tried twice.
+        Merging takes the square of the length, and following the path is linear.
         """
-        whole, apart, reach, size = self.whole, self.apart, self.reach, len(text)
-        pieces, start, left, dead = [], 0, "", set()
-        end = min(size, reach.get(text[:3], 2))
-        while start < size:
-            while end > start:
-                piece = text[start:end]
-                if (piece in whole or end - start == 1) and end not in dead:
-                    stay = not left or apart.get((left, piece))
-                    if stay is None:
-                        stay = self.stay_apart(left, piece)
-                    if stay:
-                        pieces.append(piece)
-                        start, left = end, piece
-                        end = min(size, start + reach.get(text[start:start + 3], 2))
-                        break
-                end -= 1
-            else:
-                dead.add(start)
-                end = start - 1
-                start -= len(pieces.pop())
-                left = pieces[-1] if pieces else ""
-        return pieces
+        if len(text) <= MERGED_CHARS:
+            return self.merged(text)[0]
+        return [text[start:end] for start, end in trace(self.ends(text, 0, len(text)), 0, len(text))]
 
     def word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
@@ -313,17 +299,36 @@ def transfer_matrix(model: PieceModel, chunk: int, low: int, high: int, piece: s
     return sorted((*moved(a, -low), *moved(b, -high)) for a, b in model.transfer(piece, low, high, chunk == 0))
 
 
+def product(left: set[tuple], right: set[tuple]) -> set[tuple]:
+    """The matrix of two stretches that follow each other: entries that meet in a state between them."""
+    onward = defaultdict(list)
+    for entry in right:
+        onward[entry[:2]].append(entry[2:])
+    return {entry[:2] + end for entry in left for end in onward[entry[2:]]}
+
+
 def best_path(matrices: list[set[tuple]]) -> list[tuple]:
-    """The one entry of each chunk's matrix that lies on the path through all of them."""
-    reached = [{START}]
-    for matrix in matrices:
-        reached.append({tuple(m[2:]) for m in matrix if tuple(m[:2]) in reached[-1]})
-    (state,), path = reached[-1], []
-    for matrix, before in zip(reversed(matrices), reversed(reached[:-1])):
-        link = next(m for m in matrix if tuple(m[2:]) == state and tuple(m[:2]) in before)
-        path.append(link)
-        state = tuple(link[:2])
-    return path[::-1]
+    """The one entry of each chunk's matrix that lies on the path through all of them.
+
+    Neighbours are multiplied pair by pair until one matrix stands for the whole text.
+    Its entry for the start is then resolved back into those of the two halves, and so on.
+    """
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        row = levels[-1]
+        levels.append([product(*row[i:i + 2]) if i + 1 < len(row) else row[i] for i in range(0, len(row), 2)])
+    path = [entry for entry in levels[-1][0] if entry[:2] == START]
+    for row in reversed(levels[:-1]):
+        halves = []
+        for i, entry in enumerate(path):
+            if 2 * i + 1 == len(row):
+                halves.append(entry)
+                continue
+            ends = {e[:2] for e in row[2 * i + 1] if e[2:] == entry[2:]}
+            first = next(e for e in row[2 * i] if e[:2] == entry[:2] and e[2:] in ends)
+            halves += [first, first[2:] + entry[2:]]
+        path = halves
+    return path
 
 
 def encode_giants(texts: DataFrame, chunk_chars: int, model: str, folder: str | None) -> DataFrame:

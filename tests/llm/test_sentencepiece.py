@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import pytest
 import sentencepiece as library
@@ -25,7 +26,7 @@ def texts(n: int, longest: int) -> list[str]:
 
 def test_ids_equal_the_library(expected):
     model = sp.piece_model(vocabulary_path(sp.MODEL))
-    for text in [*texts(2000, 40), "", "x" * 300, "a" + " " * 50 + "b", " " * 40]:
+    for text in [*texts(2000, 40), *texts(200, 400), "", "x" * 300, "a" + " " * 50 + "b", " " * 40]:
         ids = model.encode(text)
         assert ids.tolist() == expected(text), repr(text)
         assert model.decode(ids) == text.replace("▁", " ")
@@ -42,6 +43,14 @@ def test_chunks_join_to_the_whole_encoding(expected, size):
         assert sp.np.frombuffer(ids, "<i4").tolist() == (expected(text) if text else [])
 
 
+def test_matrices_combine_in_any_grouping():
+    model = sp.piece_model(vocabulary_path(sp.MODEL))
+    for text in [*texts(20, 200), "theingeringthe" * 20, "a" + " " * 60 + "b"]:
+        matrices = [set(sp.transfer_matrix(model, *part)) for part in sp.chunks(text, 17, model.longest + 1)]
+        from_left, from_right = reduce(sp.product, matrices), reduce(lambda a, b: sp.product(b, a), reversed(matrices))
+        assert from_left == from_right and len({entry for entry in from_left if entry[:2] == sp.START}) == 1
+
+
 def test_documents_with_odd_rows(spark, expected):
     giant = "unbroken" * 40 + " and then words " * 30
     rows = [(1, "a plain text", "x"), (2, None, "x"), (3, "", None), (4, giant, "x"), (4, giant, "x"), (None, "b", "x")]
