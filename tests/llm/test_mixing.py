@@ -46,6 +46,25 @@ def test_mix_of_a_table(spark, small_dir):
     assert mixed.count() == sum(r.copies for r in rows)
 
 
+def test_inclusion_follows_the_chances(spark):
+    rows = [(i, "w " * (8 if i % 2 else 1000), "a" if i % 20 else "b") for i in range(8_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    classes = spark.createDataFrame([("a", 4, 8 * 4_000, 4_000), ("a", 10, 1000 * 3_600, 3_600), ("b", 10, 1000 * 400, 400)],
+                                    "source string, length int, size long, n_docs long")
+    weights = (1.0, 1.0)
+    plan = {(r.source, r.length): r for r in mixing.inclusion(classes, weights, 3).collect()}
+    short, long = plan["a", 4], plan["a", 10]
+    assert abs(short.ratio / long.ratio - 4 / 10) < 1e-9 and 0 < short.chance < long.chance < 1
+    copies = defaultdict(list)
+    for r in mixing.mix(docs, weights, bucket_rows=100).collect():
+        copies[r.doc_id % 20 == 0, r["size"]].append(r.copies)
+    for wanted, got in ((short, copies[False, 8]), (long, copies[False, 1000])):
+        spread = (wanted.chance * (1 - wanted.chance) / len(got)) ** 0.5
+        assert abs(sum(got) / len(got) - wanted.ratio) < 5 * spread
+        assert set(got) == {wanted.whole, wanted.whole + 1}
+    assert set(copies[True, 1000]) == {3}  # the small source is full
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs).count() == mixing.mixed_documents(docs).count() == 0
