@@ -265,10 +265,11 @@ def near_copies(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFr
 def first_of_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near copies, that with the smallest id.
 
-    Rows without an id are kept.
+    Rows without an id are kept. If one id holds several texts, each of them stays once.
     """
     first = (near_copies(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct())
-    with_id = docs.join(first, F.col("doc_id") == F.col("__first"), "left_semi").dropDuplicates(["doc_id"])
+    with_id = docs.join(first, F.col("doc_id") == F.col("__first"), "left_semi")
+    with_id = with_id.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text")
     return with_id.unionByName(docs.where("doc_id is null"))
 
 

@@ -47,6 +47,13 @@ def test_equals_comparing_all_pairs(spark, odd_dir):
     assert kept.columns == df.columns
 
 
+def test_no_text_of_a_repeated_id_is_lost(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (1, "another one"), (2, "another one"), (None, "one text")],
+                                 "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in nj.first_of_copies(docs).collect())
+    assert kept == [(0, "one text"), (1, "another one"), (1, "one text")]
+
+
 def test_every_class_has_one_root(spark):
     rng = random.Random(3)
     links, least = [(4, 1), (4, 3), (5, 3), (5, 2)], dict.fromkeys((1, 2, 3, 4, 5), 1)
