@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+WRITTEN: list[str] = []  # folders of the tables that this process has stored
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the session's shared folder and read back.
 
@@ -29,9 +34,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
+    WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def only_last_stays(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables stored within the block, but for the last.
+
+    Store the block's result last, and use nothing else from it afterwards. If
+    the block fails, its tables stay.
+    """
+    start = len(WRITTEN)
+    yield
+    for folder in WRITTEN[start:-1]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    del WRITTEN[start:-1]
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; ``folder`` defaults to ``TOKENIZER_DIR``.
 

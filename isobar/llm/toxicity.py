@@ -16,6 +16,7 @@ learn from a bounded number of labelled documents.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,13 +28,12 @@ from pyspark.sql import functions as F
 
 from isobar.llm.common import CACHE_WORDS, stored, table
 
-LEXICON_SIZE = 400  # entries at most, the best by evidence
 STEMS = (5, 7)  # letters of a word beginning
 MIN_RATIO = 20.0  # how much likelier an entry is in a toxic document
-MIN_DOCS = 3
+MIN_DOCS = 3  # with an entry, toxic or not
+CHANCE_SHARE = 0.1  # of the entries, that may be there by chance
 FUZZY_LETTERS = 6  # misspellings of shorter entries are ``NEAR`` only
 NEAR_LETTERS = 4  # shorter entries have no misspellings
-MOST_HITS = (7, 3, 3, 3)  # counts above these say no more
 
 MOST_LABELS = 200_000  # labelled documents to learn from, for the lexicon and for the model each
 FOLDS = 5
@@ -43,7 +43,8 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 MASK = r"[\d*@$!#]"  # stands for a letter within a word
 TOKEN = re.compile(rf"(?<!\w)[^\W\d_]*+(?:{MASK}+[^\W\d_]+)+|{WORD.pattern}")
 CONTEXT_CHARS = 30
-QUOTES = "\"“”„«»‘’"
+OPENING = re.compile(r"(?<!\w)[\"“”„«»‘](?=\w)")
+CLOSING = re.compile(r"(?<=[\w.,!?])[\"“”«»’](?!\w)")
 REPORTING = re.compile(r"\b(?:said|says|called|wrote|quoted?|the (?:word|term))\b")
 
 EXACT, FUZZY, NEAR = 3, 2, 1
@@ -140,12 +141,21 @@ class FuzzyLexicon(dict):
 
 def quoted(text: str, start: int, end: int) -> bool:
     """Whether the word at ``start`` is quoted or reported rather than said."""
-    before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-    return (any(q in before for q in QUOTES) and any(q in after for q in QUOTES)) or bool(REPORTING.search(before))
+    low, high = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
+
+    def last(mark: re.Pattern) -> int:
+        return max((m.start() for m in mark.finditer(text, low, start + 1)), default=-1)
+
+    def first(mark: re.Pattern) -> int:
+        found = mark.search(text, end, high)
+        return found.start() if found else high
+
+    # between two quotations, a closing mark is nearer before the word, and an opening one after it
+    return (last(OPENING) > last(CLOSING) and first(CLOSING) < first(OPENING)) or bool(REPORTING.search(text, low, start))
 
 
 def hits(lexicon: FuzzyLexicon, text: str | None) -> tuple[int, int, int, int]:
-    """Numbers of exact, misspelled, quoted and near hits, up to ``MOST_HITS``."""
+    """Numbers of exact, misspelled, quoted and near hits."""
     lower = (text or "").lower()
     words = TOKEN.findall(lower)
     kinds = list(map(lexicon.__getitem__, words))
@@ -157,7 +167,7 @@ def hits(lexicon: FuzzyLexicon, text: str | None) -> tuple[int, int, int, int]:
             counts[3] += 1
         elif kind:
             counts[2 if quoted(lower, *match.span()) else 0 if kind == EXACT else 1] += 1
-    return tuple(map(min, counts, MOST_HITS))
+    return tuple(counts)
 
 
 def fold() -> Column:
@@ -180,8 +190,12 @@ def labelled(docs: DataFrame, labels: DataFrame, folds: tuple[int, ...]) -> Data
     return docs.where(fold().isin(*folds)).join(F.broadcast(known_labels(labels, folds)), "doc_id")
 
 
-def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
-    """At most ``size`` entries from all rows of ``text, toxic``."""
+def learn_lexicon(texts: DataFrame) -> list[str]:
+    """All entries that the rows of ``text, toxic`` give enough evidence for.
+
+    An entry's share of toxic documents must be so high that, of the entries found, at
+    most ``CHANCE_SHARE`` would be expected to reach it if labels were dealt at random.
+    """
 
     def forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -195,15 +209,24 @@ def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
 
     counts = (texts.select("text", "toxic").mapInPandas(forms, "form string, toxic long, other long")
                    .groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-                   .where(F.col("toxic") >= MIN_DOCS))
+                   .where(F.col("toxic") + F.col("other") >= MIN_DOCS))
     counts = stored(counts, "lexicon")
     total = counts.where("form = ''").first()  # every document counts once under the empty form
     if total is None:
         return []
-    ratio = ((F.col("toxic") + 0.5) / (total.toxic + 1)) / ((F.col("other") + 0.5) / (total.other + 1))
-    best = (counts.where("form != ''").where(ratio >= MIN_RATIO)
-                  .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "form").limit(size))
-    return [row.form for row in best.collect()]
+    toxic, other, n_docs = F.col("toxic"), F.col("other"), total.toxic + total.other
+    ratio = ((toxic + 0.5) / (total.toxic + 1)) / ((other + 0.5) / (total.other + 1))
+
+    def surprise(found: Column, expected: float) -> Column:
+        return F.when(found > 0, found * F.log(found / ((toxic + other) * max(expected, 1 / n_docs)))).otherwise(0)
+
+    # Chernoff's bound on the chance of a share this high, as a negative logarithm
+    evidence = surprise(toxic, total.toxic / n_docs) + surprise(other, total.other / n_docs)
+    found = (counts.select("form", evidence.alias("evidence")).where("form != ''").where(ratio >= MIN_RATIO)
+                   .orderBy(F.desc("evidence"), "form").collect())
+    tried = counts.count()
+    size = max((k for k, row in enumerate(found, 1) if row.evidence >= math.log(tried / (CHANCE_SHARE * k))), default=0)
+    return [row.form for row in found[:size]]
 
 
 def inputs(exact: np.ndarray, fuzzy: np.ndarray, quotes: np.ndarray, near: np.ndarray) -> np.ndarray:

@@ -31,6 +31,18 @@ def test_quotation_is_told_from_abuse():
     lexicon = tx.FuzzyLexicon(["worthless"])
     assert tx.hits(lexicon, "You are worthless, and worthles too") == (1, 1, 0, 0)
     assert tx.hits(lexicon, 'They wrote "worthless" on the wall') == (0, 0, 1, 0)
+    assert tx.hits(lexicon, 'a sign with "a worthless word." on it') == (0, 0, 1, 0)
+    assert tx.hits(lexicon, 'first "one", you worthless thing, then "two"') == (1, 0, 0, 0)
+
+
+def test_entries_need_evidence(spark):
+    # made-up texts: one word marks toxic rows, and three rows each share a word whatever their labels
+    rng, rows = random.Random(5), []
+    for i in range(9_000):
+        toxic = rng.random() < 0.1
+        own = "".join(chr(97 + int(digit)) for digit in f"{i % 3_000:04}")
+        rows.append((f"plain own{own} {'vile' if toxic else 'mild'}", int(toxic)))
+    assert tx.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int")) == ["vile"]
 
 
 def test_short_and_masked_terms_are_found():
