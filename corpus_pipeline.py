@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm.common import stored, table
+from isobar.llm.common import WORD, only_last_stays, stored, table
 from isobar.llm.line_dedup import drop_lines
 from isobar.llm.mixing import mixed_documents
 from isobar.llm.ngram_join import first_of_copies
@@ -40,8 +40,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops and repeats documents until each source has its share of the words."""
-    return mixed_documents(docs)
+    """Drops and repeats documents until each source has its share of the words.
+
+    Documents without any words, such as those that lost all their lines to an earlier copy, go.
+    """
+    return mixed_documents(docs.where(F.col("text").rlike(WORD)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,8 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+    """All stages over the documents table. Of the tables written on the way, only the result stays."""
     docs = table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), f"stage-{name.replace(' ', '-')}")
+    with only_last_stays(spark):
+        for name, stage in STAGES:
+            with only_last_stays(spark):
+                docs = stored(stage(spark, docs, tables_dir), f"stage-{name.replace(' ', '-')}")
     return docs
