@@ -71,11 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_root(spark: SparkSession) -> str:
     """Folder for tables a job writes: the checkpoint folder when the session
-    names one, else the session's warehouse folder (where managed tables live)."""
+    names one, else the session's warehouse folder (where managed tables live).
+
+    On a cluster, a warehouse on a machine's own disk is refused: other machines
+    would not find what is written there.
+    """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise
+        return warehouse
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
