@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions.calendar import month_col, year_col
-from isobar.operators.joins import BROADCAST_MAX_ROWS
+from isobar.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
 from isobar.plans.deliveries import KEY, LOAD_TEMPERATURE_DELIVERIES_SQL, MERGE_TEMPERATURE_DELIVERIES_SQL, latest_deliveries, load_deliveries
 from isobar.session import new_work_dir
 from isobar.sources.tables import WeatherTables
@@ -25,14 +25,15 @@ CHANGES = "station string, year int, month int, n_before bigint, mean_before dou
 def changed_means(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """Every station-month with a valid delivered temperature, before and after the deliveries are merged.
 
-    Only readings of these station-months are aggregated. A delivered key takes
-    the place of all readings with that key, and the last delivery wins.
+    Only readings of these station-months are shuffled and aggregated. A delivered key
+    takes the place of all readings with that key, and the last delivery wins.
     """
     latest = latest_deliveries(load_deliveries(lines, "temperature"), "temperature").select(*KEY, "temperature")
-    months = latest.select("station", year_col().alias("year"), month_col().alias("month")).distinct()
-    keys = latest.select(*KEY, F.lit(True).alias("replaced"))
-    if lines.count() <= BROADCAST_MAX_ROWS:  # more keys than lines there can't be
-        months, keys = F.broadcast(months), F.broadcast(keys)
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "latest-deliveries")
+    latest.write.parquet(path)  # read four times below
+    latest = spark.read.schema(latest.schema).parquet(path)
+    months = checked_broadcast(latest.select("station", year_col().alias("year"), month_col().alias("month")).distinct(), BROADCAST_MAX_ROWS)
+    keys = checked_broadcast(latest.select(*KEY, F.lit(True).alias("replaced")), BROADCAST_MAX_ROWS)
     before = (readings.select(*KEY, "temperature", year_col().alias("year"), month_col().alias("month"))
                       .join(months, STATION_MONTH, "left_semi").join(keys, KEY, "left")
                       .select(*STATION_MONTH, F.col("temperature").alias("before"),

@@ -10,6 +10,7 @@ from isobar.plans.deliveries import merge_deliveries
 from isobar.plans.monthly import station_monthly_mean
 from isobar.sources.tables import WeatherTables
 from tests.compare import assert_same_rows
+from tests.test_plans import plan
 
 
 def files(path: str) -> dict[str, tuple]:
@@ -39,3 +40,15 @@ def test_no_deliveries(spark, tiny_dir, tmp_path):
     table.publish(t.temperature)
     assert table.refresh(t.temperature, t.delivery_lines.where("false")).count() == 0
     assert table.current().count() == station_monthly_mean(t.temperature, years=None).count()
+
+
+def test_many_deliveries_to_few_months(spark, odd_dir, monkeypatch):
+    t = WeatherTables(spark, odd_dir)
+    monkeypatch.setattr(published, "BROADCAST_MAX_ROWS", t.delivery_lines.count() // 2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to all tasks
+    try:
+        text = plan(published.changed_means(t.temperature, t.delivery_lines))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin LeftSemi" in text  # readings of other months aren't shuffled
