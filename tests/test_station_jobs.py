@@ -10,6 +10,7 @@ import duckdb
 from isobar.plans import climate_zones, learned_forecast, level_shifts, reconciliation, snow_rain, wet_days
 from isobar.sources.arranged import arranged_by_station
 from isobar.sources.tables import WeatherTables
+from tests.test_plans import plan
 
 DAY = dt.date(2000, 1, 31)
 NEXT = dt.date(2000, 2, 1)
@@ -105,3 +106,8 @@ def test_learned_forecast_beats_the_monthly_mean(spark, odd_dir, tmp_path):
     stored = learned_forecast.LinearRegressionModel.load(f"{tmp_path}/model")
     again = learned_forecast.forecast(stored, learned_forecast.target_times(targets)).drop("elevation").collect()
     assert sorted(map(str, again)) == sorted(map(str, spark.read.parquet(f"{tmp_path}/targets").collect())) and len(again) == 11 * targets.count()
+
+
+def test_archive_is_compared_once(spark, odd_dir, tmp_path):
+    counts = plan(reconciliation.run_archive_reconciliation(spark, odd_dir, str(tmp_path / "out")))
+    assert "temperature_readings" not in counts
