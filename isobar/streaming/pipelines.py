@@ -1,16 +1,16 @@
 """Streaming deduplication and delivery loading.
 
 Both are append-only: each input row leads to at most one output row, which
-is written once. The deduplication keeps every key seen (no watermark, so a
-late repeat is still recognised) in the RocksDB state store; the delivery
-loader is stateless and relies on the checkpoint's source offsets plus
-replay-safe sinks.
+is written once. Neither keeps state: they rely on the checkpoint's source
+offsets plus replay-safe sinks. The deduplication finds every key seen in its
+sink (no watermark, so a late repeat is still recognised).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from isobar import schemas
@@ -23,23 +23,39 @@ READING_KEY = ["station", "date", "time"]
 
 
 class DedupeReadings:
-    """Pass the first row of each (station, date, time) key, drop later repeats."""
+    """Pass the first row of each (station, date, time) key, drop later repeats.
+
+    What has passed is itself the record of the keys seen, so no second copy of them is
+    kept as state. Each micro-batch writes ``batch_id=<n>`` with overwrite, and looks for
+    its keys in earlier batches only. Rows are stored by day, so that a batch of recent
+    readings skips most of what is older.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.sink = f"{work_dir}/sink"
         self.checkpoint = f"{work_dir}/checkpoint"
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            first, last = batch.agg(F.min("date"), F.max("date")).first()
+            passed = (self._passed(batch.sparkSession).where((F.col("batch_id") < batch_id) & F.col("date").between(F.lit(first), F.lit(last)))
+                                                      .select(*READING_KEY))
+            batch = batch.join(passed, READING_KEY, "left_anti")
+        (batch.repartition("station", "date").dropDuplicates(READING_KEY).sortWithinPartitions("date")
+              .write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}"))
+
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
-        firsts = stream.dropDuplicates(READING_KEY)
-        writer = (firsts.writeStream.outputMode("append").format("parquet")
-                  .option("path", self.sink).option("checkpointLocation", self.checkpoint))
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self._write)
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
+    def _passed(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(T.StructType([*schemas.TEMPERATURE, T.StructField("batch_id", T.LongType())])).parquet(self.sink)
+
     def result(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TEMPERATURE).parquet(self.sink)
+        return self._passed(self.spark).drop("batch_id")
 
 
 class DeliveryLoader:

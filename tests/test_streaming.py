@@ -109,3 +109,16 @@ def test_record_stations_survive_a_restart(spark, tmp_path):
     assert sorted(map(tuple, job.result().collect())) == [
         ("max", 1999, "4", 31.0), ("max", 1999, "5", 31.0), ("max", 2014, "3", 0.0),
         ("min", 1999, "3", -5.0), ("min", 1999, "6", -5.0), ("min", 2014, "3", 0.0)]
+
+
+def test_stream_dedupe_finds_late_repeats_in_what_has_passed(spark, tmp_path):
+    def arrive(*readings):
+        days = [(station, dt.date(2000, 1, day), "06:00:00", value, "G") for station, day, value in readings]
+        spark.createDataFrame(days, schemas.TEMPERATURE).coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
+        run_to_end(job.start(read_stream(spark, str(tmp_path / "source"), schemas.TEMPERATURE)))
+        return sorted((r.station, r.date.day, r.temperature) for r in job.result().collect())
+
+    job = pipelines.DedupeReadings(spark, str(tmp_path / "job"))
+    assert arrive(("1", 1, 5.0), ("1", 1, 5.0), ("2", 3, 6.0)) == [("1", 1, 5.0), ("2", 3, 6.0)]
+    assert arrive(("1", 1, 7.0), ("1", 2, 8.0), ("1", 2, 8.0)) == [("1", 1, 5.0), ("1", 2, 8.0), ("2", 3, 6.0)]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()  # keys are kept once
