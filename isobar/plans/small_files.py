@@ -66,8 +66,9 @@ class FileList:
         number = max(1, sum(f.bytes for f in found) // merged)
         if len(found) <= number:
             return 0
+        # files are put together as they are: shuffled rows would take far more room than stored ones
         rows = self.spark.read.schema(TEMPERATURE).parquet(*[f.path for f in found])
-        self._list(files.where(F.col("bytes") >= small).unionByName(self._write(rows.repartition(number))), version + 1)
+        self._list(files.where(F.col("bytes") >= small).unionByName(self._write(rows.coalesce(number))), version + 1)
         return len(found)
 
     def paths(self) -> list[str]:
