@@ -1,8 +1,8 @@
 """Monthly precipitation split into snow and rain.
 
-Each amount is told apart by the latest temperature before it. Temperatures that can
-still matter after midnight also join the next day, so the search runs within one
-station and day, and a busy station is spread over many tasks.
+Each amount is told apart by the latest temperature before it. The search runs within
+one station and month, so a busy station is spread over many tasks. Temperatures of a
+month's last day that can still matter after midnight also join the next month.
 """
 
 from __future__ import annotations
@@ -26,28 +26,32 @@ def snow_and_rain_totals(temps: DataFrame, precip: DataFrame, max_age: int = MAX
     old (up to a day), is 0 degrees or lower. Of several temperatures of one moment the
     lowest counts. Without such a temperature the kind is unknown.
     """
-    second = time_seconds()
-    warmth = temps.where("temperature is not null").select("station", "date", second.alias("second"), "temperature")
-    carried = (warmth.where(F.col("second") >= DAY - max_age)
-                     .select("station", F.date_add("date", 1).alias("date"), (F.col("second") - DAY).alias("second"), "temperature"))
-    amounts = (precip.where("precipitation is not null")
-                     .select("station", "date", second.alias("second"), F.col("precipitation").cast(EXACT_TYPE).alias("amount")))
-    moments = (warmth.unionByName(carried).unionByName(amounts, allowMissingColumns=True)
-                     .repartition("station", "date")  # serves the moments and the search
-                     .groupBy("station", "date", "second").agg(F.min("temperature").alias("temperature"), F.sum("amount").alias("amount")))
-    so_far = Window.partitionBy("station", "date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    known = F.col("temperature").isNotNull()
-    latest = (moments.withColumns({"latest": F.last("temperature", ignorenulls=True).over(so_far),
-                                   "taken": F.last(F.when(known, F.col("second")), ignorenulls=True).over(so_far)})
-                     .where("amount is not null")
-                     .withColumn("latest", F.when(F.col("second") - F.col("taken") <= max_age, F.col("latest"))))
+    def moments(readings: DataFrame, value: str) -> DataFrame:
+        second = F.dayofmonth("date") * DAY + time_seconds()
+        return (readings.where(F.col(value).isNotNull())
+                        .select("station", F.trunc("date", "month").alias("month"), second.alias("second"), value, "date"))
+
+    warmth = moments(temps, "temperature")
+    carried = (warmth.where((F.col("date") == F.last_day("date")) & (F.col("second") >= (F.dayofmonth("date") + 1) * DAY - max_age))
+                     .withColumns({"month": F.date_add("date", 1), "second": F.col("second") - F.dayofmonth("date") * DAY}))
+    rows = (warmth.unionByName(carried).unionByName(moments(precip, "precipitation"), allowMissingColumns=True).drop("date")
+                  .repartition("station", "month"))  # serves the search and the totals
+    # at one moment the lowest temperature comes last, and amounts after it
+    so_far = (Window.partitionBy("month", "station").orderBy("second", F.col("temperature").desc_nulls_last())
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    taken = F.last(F.when(F.col("temperature").isNotNull(), F.col("second")), ignorenulls=True).over(so_far)
+    latest = (rows.withColumns({"latest": F.last("temperature", ignorenulls=True).over(so_far), "taken": taken})
+                  .where("precipitation is not null")
+                  .withColumns({"latest": F.when(F.col("second") - F.col("taken") <= max_age, F.col("latest")),
+                                "amount": F.col("precipitation").cast(EXACT_TYPE)}))
 
     def total(kind: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(kind, F.col("amount"))).cast("double"), F.lit(0.0))
 
-    return (latest.groupBy("station", year_col().alias("year"), month_col().alias("month"))
+    return (latest.groupBy("station", "month")
                   .agg(total(F.col("latest") <= FREEZING).alias("snow"), total(F.col("latest") > FREEZING).alias("rain"),
-                       total(F.col("latest").isNull()).alias("unknown")))
+                       total(F.col("latest").isNull()).alias("unknown"))
+                  .select("station", year_col("month").alias("year"), month_col("month").alias("month"), "snow", "rain", "unknown"))
 
 
 def run_snow_and_rain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,20 @@ def test_snow_and_rain_by_the_latest_temperature(spark):
     assert rows == {("a", 2000, 1, 4.3, 0.0, 1.0), ("a", 2000, 2, 8.0, 32.0, 16.0), ("b", 2000, 2, 0.0, 0.0, -1.0)}
 
 
+def test_snow_and_rain_move_each_reading_once(spark, odd_dir):
+    t = WeatherTables(spark, odd_dir)
+    text = snow_rain.snow_and_rain_totals(t.temperature, t.precipitation)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1  # the search and the totals share it
+
+
+def test_snow_and_rain_over_midnight_and_the_end_of_a_month(spark):
+    temps = spark.createDataFrame([("a", dt.date(2000, 1, 30), "18:00:00", -1.0), ("a", DAY, "18:00:00", 2.0), ("a", dt.date(2000, 12, 31), "12:00:00", -3.0)], TEMPS)
+    precip = spark.createDataFrame([("a", DAY, "06:00:00", 1.0), ("a", DAY, "06:00:01", 2.0), ("a", NEXT, "06:00:00", 4.0), ("a", NEXT, "06:00:01", 8.0),
+                                    ("a", dt.date(2001, 1, 1), "00:00:00", 16.0), ("a", dt.date(2001, 1, 1), "00:00:01", 32.0)], PRECIP)
+    rows = {tuple(r) for r in snow_rain.snow_and_rain_totals(temps, precip).collect()}
+    assert rows == {("a", 2000, 1, 1.0, 0.0, 2.0), ("a", 2000, 2, 0.0, 4.0, 8.0), ("a", 2001, 1, 16.0, 0.0, 32.0)}
+
+
 def test_a_moved_station_is_found(spark):
     rows = [(s, dt.date(y, m, 15), "12:00:00", 10.0 * math.cos(m) + 0.1 * ((y * 7 + m * 3 + i) % 5) + (3.0 if s == "moved" and (y, m) >= (1965, 6) else 0.0))
             for i, s in enumerate(["moved", "b", "c", "d"]) for y in range(1960, 1970) for m in range(1, 13)]
