@@ -14,7 +14,7 @@ from isobar import schemas
 from isobar.plans import maintenance
 from isobar.sources import read_region_stations, read_stations, read_temperature
 from isobar.sources.deliveries import invalid_lines
-from isobar.sources.sinks import read_results, write_results
+from isobar.sources.sinks import file_number, read_results, write_results
 from isobar.sources.tables import WeatherTables
 from tests.compare import assert_same_rows, spark_rows
 
@@ -119,6 +119,16 @@ def test_compaction_few_sorted_files(spark, odd_dir):
             previous = keys[-1]
 
 
+def test_rows_find_their_sorted_file_without_a_shuffle(spark):
+    rows = [(None if i < 10 else f"{i % 7}", i // 3) for i in range(1000)]
+    df = spark.createDataFrame(rows, "station string, day int")
+    numbered = df.withColumn("file", file_number(df, 4, ["station", "day"]))
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    files = [r.file for r in numbered.orderBy("station", "day").collect()]
+    assert files == sorted(files)
+    assert all(abs(files.count(i) - 250) <= 3 for i in range(4))
+
+
 def test_preview_is_first_rows_in_order(spark, odd_dir):
     temps = WeatherTables(spark, odd_dir).temperature
     got = maintenance.preview_readings(temps).collect()
