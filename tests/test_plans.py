@@ -12,6 +12,13 @@ import pytest
 from isobar.plans import anomaly, approximate, deliveries, extremes, forecast, monthly, precipitation, quality
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Analyses return their own plan here, not that of reading their written result."""
+    for module in (anomaly, extremes, monthly, precipitation):
+        monkeypatch.setattr(module, "reported", lambda result, *_: result)
+
+
 def plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
